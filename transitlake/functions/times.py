@@ -93,8 +93,8 @@ def seconds_between(start, end) -> Column:
 
 def add_seconds(ts, seconds) -> Column:
     """``ts`` plus a number of seconds (column or number), keeping the timestamp type."""
-    micros = (_col(seconds) if not isinstance(seconds, (int, float)) else F.lit(seconds)) * 1_000_000
-    return F.timestamp_add("MICROSECOND", micros.cast("bigint"), _col(ts))
+    secs = F.lit(float(seconds)) if isinstance(seconds, (int, float)) else _col(seconds).cast("double")
+    return F.timestamp_add("MICROSECOND", F.round(secs * F.lit(1_000_000.0)).cast("bigint"), _col(ts))
 
 
 def report_time_text(value: str | _dt.datetime) -> str:

@@ -55,20 +55,23 @@ def nearest_on_line(
     key_cols: list[str],
     payload: list[str] = (),
     radius_m: float | None = None,
+    keep_unmatched: bool = False,
 ) -> DataFrame:
     """``points`` plus ``distance_m`` and the key/payload columns of their nearest candidate.
 
-    Points without any candidate (within ``radius_m`` when given) are dropped.
-    Points and candidates with NULL coordinates never match.
+    Points without any candidate (within ``radius_m`` when given) are dropped,
+    or kept with NULLs when ``keep_unmatched``. Points and candidates with NULL
+    coordinates never match.
     """
+    how = "left" if keep_unmatched else "inner"
     payload = list(payload)
     cands = candidates.where(F.col(cand_lat).isNotNull() & F.col(cand_lon).isNotNull())
-    pts = points.where(F.col(point_lat).isNotNull() & F.col(point_lon).isNotNull())
+    pts = points if keep_unmatched else points.where(F.col(point_lat).isNotNull() & F.col(point_lon).isNotNull())
     cstruct = _candidate_struct(cands, cand_lat, cand_lon, key_cols, payload)
 
     if radius_m is None:
         index = cands.groupBy(F.col(cand_line).alias("_line")).agg(F.collect_list(cstruct).alias("_cands"))
-        joined = pts.join(index, pts[point_line] == index["_line"], "inner")
+        joined = pts.join(index, pts[point_line] == index["_line"], how)
     else:
         dlat, dlon = cell_size_deg(radius_m)
         clat, clon = cell_of(F.col(cand_lat).cast("double"), F.col(cand_lon).cast("double"), dlat, dlon)
@@ -76,9 +79,9 @@ def nearest_on_line(
         spread = cands.select(
             F.col(cand_line).alias("_line"), clat.alias("_clat"), clon.alias("_clon"), cstruct.alias("_c")
         ).select(
-            "_line", (F.col("_clat") + F.explode(offsets)).alias("_cy"), "_clon", "_c"
+            "_line", F.explode(F.transform(offsets, lambda o: F.col("_clat") + o)).alias("_cy"), "_clon", "_c"
         ).select(
-            "_line", "_cy", (F.col("_clon") + F.explode(offsets)).alias("_cx"), "_c"
+            "_line", "_cy", F.explode(F.transform(offsets, lambda o: F.col("_clon") + o)).alias("_cx"), "_c"
         )
         index = spread.groupBy("_line", "_cy", "_cx").agg(F.collect_list("_c").alias("_cands"))
         plat_c, plon_c = cell_of(F.col(point_lat).cast("double"), F.col(point_lon).cast("double"), dlat, dlon)
@@ -86,13 +89,15 @@ def nearest_on_line(
         joined = pts.join(
             index,
             (pts[point_line] == index["_line"]) & (pts["_py"] == index["_cy"]) & (pts["_px"] == index["_cx"]),
-            "inner",
+            how,
         )
 
     best = _pick(
         F.col("_cands"), F.col(point_lat).cast("double"), F.col(point_lon).cast("double"), key_cols, payload, radius_m
     )
-    out = joined.withColumn("_best", best).where(F.col("_best").isNotNull())
+    out = joined.withColumn("_best", best)
+    if not keep_unmatched:
+        out = out.where(F.col("_best").isNotNull())
     extra = [p for p in payload if p not in key_cols]
     return out.select(
         *[F.col(c) for c in points.columns],
