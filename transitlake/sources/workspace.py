@@ -30,7 +30,6 @@ def shared_dir(spark: SparkSession) -> str:
     if not base and sc.master.startswith("local"):
         base = tempfile.mkdtemp(prefix="transitlake-")
         sc.setCheckpointDir(base)
-        spark.conf.set("spark.checkpoint.dir", base)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
     return base.rstrip("/")
