@@ -72,11 +72,19 @@ def route_variants(catalog_records: DataFrame, as_of, tz: str = FEED_TZ) -> Data
     )
 
 
-def route_stop_at_path(catalog_records: DataFrame, line: str, variant: str, stop_no: str, as_of, tz: str = FEED_TZ) -> DataFrame:
-    """Details of the route stop at line / variant / stop number, at most one row."""
-    flat = route_stops_at(catalog_records, as_of, tz, lines=[line]).where(
-        (F.col("line_variant") == F.lit(variant)) & (F.col("stop_numer") == F.lit(stop_no))
-    )
+def route_stop_at_path(catalog_records: DataFrame, line: str, variant: str | None, stop_no: str, as_of,
+                       tz: str = FEED_TZ) -> DataFrame:
+    """Details of the route stop at line / variant / stop number, at most one row.
+
+    Without a ``variant`` the line's first variant code (by code point) is used.
+    """
+    flat = route_stops_at(catalog_records, as_of, tz, lines=[line])
+    if variant is None:
+        first = flat.agg(F.min("line_variant").alias("line_variant"))
+        flat = flat.join(first, "line_variant", "left_semi")
+    else:
+        flat = flat.where(F.col("line_variant") == F.lit(variant))
+    flat = flat.where(F.col("stop_numer") == F.lit(stop_no))
     return _latest_route_stop(flat).select(*feeds.ROUTE_STOP_FIELDS)
 
 
@@ -221,7 +229,7 @@ def route_variants_job(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF) ->
 
 
 def route_stop_at_path_job(
-    spark: SparkSession, tables: str, line: str = "190", variant: str = "KA-190", stop_no: str = "2", as_of=DEFAULT_AS_OF
+    spark: SparkSession, tables: str, line: str = "190", variant: str | None = None, stop_no: str = "2", as_of=DEFAULT_AS_OF
 ) -> DataFrame:
     return route_stop_at_path(feeds.catalog_feed(spark, tables), line, variant, stop_no, as_of)
 
@@ -252,3 +260,148 @@ def routes_daily_diff_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def departures_at_stop_job(spark: SparkSession, tables: str, stop_group: str = "9000") -> DataFrame:
     return departures_at_stop(feeds.catalog_feed(spark, tables), stop_group)
+
+
+# Reference SQL (DuckDB) of the queries above, with their default parameters.
+
+from transitlake.plans import sql_fragments as _q  # noqa: E402
+
+_ALL_STOP_RECS = "all_stop_recs AS (SELECT DISTINCT ON (topic, partition, \"offset\") * FROM catalog_feed WHERE topic = 'stops')"
+_ALL_ROUTE_RECS = "all_route_recs AS (SELECT DISTINCT ON (topic, partition, \"offset\") * FROM catalog_feed WHERE topic = 'routes')"
+_AT = f"""WITH {_q.catalog_at('routes', 'route_recs', DEFAULT_AS_OF)},
+{_q.catalog_at('stops', 'stop_recs', DEFAULT_AS_OF)},
+{_q.route_rows('route_recs', 'route_rows')},
+{_q.stop_entries('stop_recs', 'stop_rows')}"""
+
+FLATTEN_ROUTES_SQL = f"""WITH {_ALL_ROUTE_RECS}, {_q.route_rows('all_route_recs', 'rr')}
+SELECT partition, "offset", timestamp, line_number, line_variant, stop_numer,
+       nr_zespolu, nr_przystanku, odleglosc, ulica_id, typ FROM rr"""
+
+ROUTE_VARIANTS_SQL = f"""{_AT},
+lines AS (
+  SELECT partition, timestamp, line, json_extract(decode(value), '$.result."' || line || '"') AS vj
+  FROM (SELECT *, unnest(json_keys(json_extract(decode(value), '$.result'))) AS line FROM route_recs)
+),
+variants AS (
+  SELECT l.line, v.variant, CAST(len(json_keys(json_extract(l.vj, '$."' || v.variant || '"'))) AS INTEGER) AS stops,
+         l.timestamp, l.partition
+  FROM lines l, LATERAL (SELECT unnest(json_keys(l.vj)) AS variant) v
+),
+best AS (
+  SELECT line, variant, stops FROM (
+    SELECT *, row_number() OVER (PARTITION BY line, variant ORDER BY timestamp DESC, partition DESC) AS rn FROM variants
+  ) WHERE rn = 1
+)
+SELECT line, variant, stops FROM best
+UNION ALL
+SELECT DISTINCT line, NULL, 0 FROM lines WHERE line NOT IN (SELECT line FROM best)"""
+
+ROUTE_STOP_AT_PATH_SQL = f"""{_AT}
+SELECT nr_zespolu, nr_przystanku, odleglosc, ulica_id, typ FROM (
+  SELECT *, row_number() OVER (ORDER BY timestamp DESC, partition DESC) AS rn FROM route_rows
+  WHERE line_number = '190' AND stop_numer = '2'
+    AND line_variant = (SELECT min(line_variant) FROM route_rows WHERE line_number = '190')
+) WHERE rn = 1"""
+
+VARIANT_PREFIXES_SQL = f"""{_AT},
+pairs AS (
+  SELECT DISTINCT line, variant FROM (
+    SELECT line, unnest(json_keys(json_extract(decode(value), '$.result."' || line || '"'))) AS variant
+    FROM (SELECT *, unnest(json_keys(json_extract(decode(value), '$.result'))) AS line FROM route_recs)
+  )
+)
+SELECT split_part(variant, '-', 1) AS prefix, count(*) AS variants FROM pairs GROUP BY 1"""
+
+_LAST_STOP = """last_stop AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY zespol, slupek ORDER BY timestamp DESC, partition DESC, "offset" DESC, pos DESC) AS rn
+    FROM stop_rows WHERE zespol IS NOT NULL AND slupek IS NOT NULL
+  ) WHERE rn = 1
+)"""
+_ONE_ROUTE_STOP = """one_route AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY line_number, line_variant, stop_numer ORDER BY timestamp DESC, partition DESC, "offset" DESC) AS rn
+    FROM route_rows
+  ) WHERE rn = 1
+)"""
+
+NETWORK_AS_OF_SQL = f"""{_AT}, {_LAST_STOP}, {_ONE_ROUTE_STOP}
+SELECT r.line_number, r.line_variant, r.stop_numer, r.nr_zespolu, r.nr_przystanku, s.nazwa_zespolu AS name,
+       TRY_CAST(trim(s.szer_geo) AS DOUBLE) AS lat, TRY_CAST(trim(s.dlug_geo) AS DOUBLE) AS lon
+FROM one_route r LEFT JOIN last_stop s ON s.zespol = r.nr_zespolu AND s.slupek = r.nr_przystanku"""
+
+ROUTE_MAP_MARKERS_SQL = f"""{_AT}, {_LAST_STOP}, {_ONE_ROUTE_STOP}
+SELECT r.line_variant AS variant, TRY_CAST(r.stop_numer AS INTEGER) AS stop_no,
+       CASE WHEN starts_with(r.line_variant, 'KA-') THEN 'green' ELSE 'red' END AS colour,
+       TRY_CAST(trim(s.szer_geo) AS DOUBLE) + CASE WHEN starts_with(r.line_variant, 'KB-') THEN 0.0001 ELSE 0 END AS latitude,
+       TRY_CAST(trim(s.dlug_geo) AS DOUBLE) AS longitude,
+       s.nazwa_zespolu || ' ' || s.slupek AS label
+FROM one_route r JOIN last_stop s ON s.zespol = r.nr_zespolu AND s.slupek = r.nr_przystanku
+WHERE r.line_number = '190' AND (starts_with(r.line_variant, 'KA-') OR starts_with(r.line_variant, 'KB-'))"""
+
+ROUTE_STOPS_MISSING_SQL = f"""{_AT}, {_ONE_ROUTE_STOP}
+SELECT line_number, line_variant, stop_numer, nr_zespolu, nr_przystanku FROM one_route r
+WHERE NOT EXISTS (SELECT 1 FROM stop_rows s WHERE s.zespol = r.nr_zespolu AND s.slupek = r.nr_przystanku)"""
+
+DUPLICATE_STOP_POLES_SQL = f"""WITH {_ALL_STOP_RECS}, {_q.stop_entries('all_stop_recs', 'se')}
+SELECT partition, "offset", zespol, slupek, count(*) AS entries,
+       count(DISTINCT coalesce(szer_geo, '<null>') || '|' || coalesce(dlug_geo, '<null>')) AS positions
+FROM se WHERE zespol IS NOT NULL AND slupek IS NOT NULL
+GROUP BY partition, "offset", zespol, slupek HAVING count(*) > 1"""
+
+ROUTES_DAILY_DIFF_SQL = f"""WITH {_ALL_ROUTE_RECS}, {_q.route_rows('all_route_recs', 'rr')},
+pairs AS (
+  SELECT partition, "offset" AS later,
+         lag("offset") OVER (PARTITION BY partition ORDER BY timestamp, "offset") AS earlier
+  FROM all_route_recs
+),
+new AS (SELECT p.partition, p.later, r.* EXCLUDE (partition, "offset", timestamp)
+        FROM pairs p JOIN rr r ON r.partition = p.partition AND r."offset" = p.later WHERE p.earlier IS NOT NULL),
+old AS (SELECT p.partition, p.later, r.* EXCLUDE (partition, "offset", timestamp)
+        FROM pairs p JOIN rr r ON r.partition = p.partition AND r."offset" = p.earlier WHERE p.earlier IS NOT NULL)
+SELECT coalesce(n.partition, o.partition) AS partition, coalesce(n.later, o.later) AS "offset",
+       coalesce(n.line_number, o.line_number) AS line_number, coalesce(n.line_variant, o.line_variant) AS line_variant,
+       coalesce(n.stop_numer, o.stop_numer) AS stop_numer,
+       CASE WHEN o.line_number IS NULL THEN 'added' WHEN n.line_number IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.nr_zespolu || '/' || o.nr_przystanku AS old, n.nr_zespolu || '/' || n.nr_przystanku AS new
+FROM new n FULL OUTER JOIN old o
+  ON n.partition = o.partition AND n.later = o.later AND n.line_number = o.line_number
+ AND n.line_variant = o.line_variant AND n.stop_numer = o.stop_numer
+WHERE o.line_number IS NULL OR n.line_number IS NULL
+   OR n.nr_zespolu IS DISTINCT FROM o.nr_zespolu OR n.nr_przystanku IS DISTINCT FROM o.nr_przystanku"""
+
+_TIMETABLE = """tt AS (
+  SELECT partition, "offset", timestamp,
+         json_extract_string(decode(key), '$.busstopId') AS stop_group,
+         json_extract_string(decode(key), '$.busstopNr') AS pole,
+         json_extract_string(decode(key), '$.line') AS line,
+         CAST(generate_subscripts(j.result, 1) - 1 AS INTEGER) AS pos, unnest(j.result) AS d
+  FROM (SELECT *, try(json_transform(decode(value), '{"result":[[{"key":"VARCHAR","value":"VARCHAR"}]]}')) AS j
+        FROM (SELECT DISTINCT ON (topic, partition, "offset") * FROM catalog_feed WHERE topic = 'timetable'))
+),
+deps AS (
+  SELECT partition, "offset", timestamp, pos, stop_group, pole, line,
+         list_filter(d, lambda x: x.key = 'brigade')[-1].value AS brigade,
+         list_filter(d, lambda x: x.key = 'direction')[-1].value AS direction,
+         list_filter(d, lambda x: x.key = 'variant')[-1].value AS variant,
+         list_filter(d, lambda x: x.key = 'time')[-1].value AS time,
+         map_from_entries(list_transform(list_distinct(list_transform(list_filter(coalesce(d, []), lambda x: x.key IS NOT NULL AND x.key NOT IN ('brigade', 'direction', 'variant', 'time')), lambda x: x.key)), lambda k: {'key': k, 'value': list_filter(d, lambda y: y.key = k)[-1].value})) AS extra
+  FROM tt
+)"""
+
+DEPARTURES_AT_STOP_SQL = f"""WITH {_TIMETABLE}
+SELECT pole, line, brigade, variant, max(direction) AS direction, time,
+       CASE WHEN regexp_full_match(time, '[0-9]{{1,3}}:[0-5][0-9]:[0-5][0-9]') THEN
+         TIMESTAMP '{SERVICE_DAY} 00:00:00'
+         + to_seconds(CAST(split_part(time, ':', 1) AS INTEGER) * 3600 + CAST(split_part(time, ':', 2) AS INTEGER) * 60
+                      + CAST(split_part(time, ':', 3) AS INTEGER)) END AS scheduled
+FROM deps WHERE stop_group = '9000'
+GROUP BY pole, line, brigade, variant, time"""
+
+DECODE_TIMETABLE_SQL = f"""WITH {_TIMETABLE}
+SELECT partition, "offset", timestamp, pos, stop_group, pole, line, brigade, direction, variant, time, extra FROM deps"""
+
+DECODE_STOPS_SQL = f"""WITH {_ALL_STOP_RECS}, {_q.stop_entries('all_stop_recs', 'se')}
+SELECT se.partition, se."offset", se.timestamp, se.pos, zespol, slupek, nazwa_zespolu, szer_geo, dlug_geo,
+       map_from_entries(list_transform(list_distinct(list_transform(list_filter(coalesce(e."values", []), lambda x: x.key IS NOT NULL AND x.key NOT IN ('zespol', 'slupek', 'nazwa_zespolu', 'szer_geo', 'dlug_geo')), lambda x: x.key)), lambda k: {{'key': k, 'value': list_filter(e."values", lambda y: y.key = k)[-1].value}})) AS extra
+FROM se JOIN se_e USING (partition, "offset", pos)"""
