@@ -52,11 +52,27 @@ def small_tables() -> str:
 
 
 @pytest.fixture(scope="session")
-def duck(tables):
+def odd_tables() -> str:
+    """Small copies of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
+
+
+def duck_over(folder: str):
+    """A DuckDB connection with the feed tables of ``folder`` registered as views."""
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET timezone = 'UTC'")
     for name in ("location_feed", "catalog_feed", "position_log", "weather_log"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(tables, name)}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, name)}.parquet')")
     return con
+
+
+@pytest.fixture(scope="session")
+def duck(tables):
+    return duck_over(tables)
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_tables):
+    return duck_over(odd_tables)
