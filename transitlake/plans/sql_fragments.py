@@ -11,10 +11,6 @@ period the tables cover.
 from __future__ import annotations
 
 REPORT_TIME_RE = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
-POSITION_STRUCT = (
-    '{"result":[{"Lines":"VARCHAR","Lon":"FLOAT","VehicleNumber":"VARCHAR",'
-    '"Time":"VARCHAR","Lat":"FLOAT","Brigade":"VARCHAR"}]}'
-)
 
 
 def event_time(col: str) -> str:
@@ -29,31 +25,38 @@ def local(col: str) -> str:
     return f"(CAST({col} AS TIMESTAMP) + INTERVAL 1 HOUR)"
 
 
-# Location records once each, parsed; ``records`` is the result array size or NULL.
+def json_float(e: str, field: str) -> str:
+    """A JSON member read as FLOAT only when it is a JSON number (quoted text gives NULL)."""
+    return (
+        f"CASE WHEN json_type({e}, '$.{field}') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') "
+        f"THEN CAST(json_extract_string({e}, '$.{field}') AS FLOAT) END"
+    )
+
+
+# Location records once each; ``records`` is the result array size, NULL unless
+# the value is one complete JSON text with an array ``result``.
 LOCATION = f"""
 loc_records AS (
-  SELECT DISTINCT ON (topic, partition, "offset") partition, "offset", timestamp, value
+  SELECT DISTINCT ON (topic, partition, "offset") partition, "offset", timestamp, value,
+         try(decode(value)) AS txt
   FROM location_feed WHERE topic = 'transport-location'
 ),
 loc_sized AS (
-  SELECT partition, "offset", timestamp, value, j,
-         CASE WHEN rtype = 'ARRAY' THEN CAST(len(j.result) AS INTEGER) END AS records
-  FROM (
-    SELECT partition, "offset", timestamp, value,
-           try(json_transform(decode(value), '{POSITION_STRUCT}')) AS j,
-           try(json_type(decode(value), '$.result')) AS rtype
-    FROM loc_records
-  )
+  SELECT partition, "offset", timestamp, value, txt,
+         CASE WHEN json_valid(txt) AND json_type(txt, '$.result') = 'ARRAY'
+              THEN CAST(json_array_length(txt, '$.result') AS INTEGER) END AS records
+  FROM loc_records
 ),
 loc_elems AS (
-  SELECT partition, "offset", timestamp,
-         CAST(generate_subscripts(j.result, 1) - 1 AS INTEGER) AS pos, unnest(j.result) AS e
-  FROM loc_sized WHERE records IS NOT NULL
+  SELECT partition, "offset", timestamp, CAST(generate_subscripts(arr, 1) - 1 AS INTEGER) AS pos, unnest(arr) AS e
+  FROM (SELECT *, json_extract(txt, '$.result[*]') AS arr FROM loc_sized WHERE records > 0)
 ),
 loc_rows AS (
   SELECT partition, "offset", timestamp, pos,
-         e.Lines AS Lines, e.Lon AS Lon, e.VehicleNumber AS VehicleNumber, e.Time AS Time,
-         e.Lat AS Lat, e.Brigade AS Brigade, {event_time('e.Time')} AS event_time
+         json_extract_string(e, '$.Lines') AS Lines, {json_float('e', 'Lon')} AS Lon,
+         json_extract_string(e, '$.VehicleNumber') AS VehicleNumber, json_extract_string(e, '$.Time') AS Time,
+         {json_float('e', 'Lat')} AS Lat, json_extract_string(e, '$.Brigade') AS Brigade,
+         {event_time("json_extract_string(e, '$.Time')")} AS event_time
   FROM loc_elems
 )"""
 
