@@ -248,3 +248,99 @@ def position_history_profile_job(spark: SparkSession, tables: str, show: bool =
 
 def latest_position_per_vehicle_job(spark: SparkSession, tables: str, as_of="2025-03-05 12:01:00") -> DataFrame:
     return latest_position_per_vehicle(feeds.location_feed(spark, tables), as_of)
+
+
+# Reference SQL (DuckDB) of the queries above, with their default parameters.
+
+from transitlake.plans import sql_fragments as _q  # noqa: E402
+
+_REPORTS = f"""WITH {_q.POSITIONS},
+reps AS (SELECT * FROM pos_rows WHERE vehicle IS NOT NULL AND event_time IS NOT NULL)"""
+_BEST_REPORT = "Lines DESC NULLS LAST, Brigade DESC NULLS LAST, Lat DESC NULLS LAST, Lon DESC NULLS LAST"
+
+POSITION_EVENT_TIME_SQL = f"""WITH {_q.POSITIONS}
+SELECT Lines, Lon, VehicleNumber, Time, Lat, Brigade, event_time, event_time IS NOT NULL AS parsed FROM pos_rows"""
+
+FLEET_OVER_TIME_SQL = f"""{_REPORTS},
+w AS (
+  SELECT vehicle, event_time,
+         date_trunc('day', event_time)
+           + to_seconds(CAST(floor((epoch(event_time) - epoch(date_trunc('day', event_time))) / 900) * 900 AS BIGINT))
+           AS window_start
+  FROM reps
+)
+SELECT window_start, window_start + INTERVAL 15 MINUTE AS window_end,
+       count(DISTINCT vehicle) AS vehicles, count(DISTINCT (vehicle, event_time)) AS reports
+FROM w GROUP BY window_start"""
+
+FLEET_BY_LINE_HOURLY_SQL = f"""{_REPORTS}
+SELECT Lines AS line, date_trunc('hour', event_time) AS hour,
+       count(DISTINCT vehicle) AS vehicles, count(DISTINCT (vehicle, event_time)) AS reports
+FROM reps WHERE Lines IS NOT NULL GROUP BY 1, 2"""
+
+HISTORY_AS_OF_SQL = f"""{_REPORTS}
+SELECT vehicle AS VehicleNumber, Lines, Brigade, Lat, Lon, event_time,
+       epoch(TIMESTAMP '{DEFAULT_AS_OF}') - epoch(event_time) AS age_s
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY vehicle ORDER BY event_time DESC, {_BEST_REPORT}) AS rn
+  FROM reps
+  WHERE event_time > TIMESTAMP '{DEFAULT_AS_OF}' - INTERVAL 600 SECOND AND event_time <= TIMESTAMP '{DEFAULT_AS_OF}'
+) WHERE rn = 1"""
+
+VEHICLE_TRACK_SQL = f"""WITH {_q.POSITIONS}
+SELECT DISTINCT event_time, Lines, Brigade, Lat, Lon FROM pos_rows
+WHERE trim(VehicleNumber) = '1157'
+  AND event_time >= TIMESTAMP '2025-03-03 06:00:00' AND event_time < TIMESTAMP '2025-03-03 10:00:00'"""
+
+POSITION_DEDUP_SQL = f"""{_REPORTS}
+SELECT VehicleNumber, event_time, Lines, Brigade, Lat, Lon, copies FROM (
+  SELECT vehicle AS VehicleNumber, event_time, Lines, Brigade, Lat, Lon,
+         count(*) OVER (PARTITION BY vehicle, event_time) AS copies,
+         row_number() OVER (PARTITION BY vehicle, event_time ORDER BY {_BEST_REPORT}) AS rn
+  FROM reps
+) WHERE rn = 1"""
+
+VEHICLE_UPDATE_INTERVAL_SQL = f"""WITH {_q.POSITIONS},
+times AS (SELECT DISTINCT VehicleNumber, event_time FROM pos_rows
+          WHERE VehicleNumber IS NOT NULL AND event_time IS NOT NULL),
+gaps AS (
+  SELECT VehicleNumber, event_time,
+         epoch(event_time) - epoch(lag(event_time) OVER (PARTITION BY VehicleNumber ORDER BY event_time)) AS gap_s
+  FROM times
+),
+ranked AS (
+  SELECT VehicleNumber, gap_s, row_number() OVER (PARTITION BY VehicleNumber ORDER BY gap_s) - 1 AS idx,
+         count(*) OVER (PARTITION BY VehicleNumber) AS g
+  FROM gaps WHERE gap_s IS NOT NULL
+)
+SELECT t.VehicleNumber, t.reports, t.first_time, t.last_time, m.gap_s AS median_gap_s, t.max_gap_s
+FROM (SELECT VehicleNumber, count(*) AS reports, min(event_time) AS first_time, max(event_time) AS last_time,
+             max(gap_s) AS max_gap_s FROM gaps GROUP BY VehicleNumber) t
+LEFT JOIN (SELECT VehicleNumber, gap_s FROM ranked WHERE idx = CAST(floor(0.5 * g) AS BIGINT)) m USING (VehicleNumber)"""
+
+
+def _profile_row(name: str, numeric: bool) -> str:
+    if numeric:
+        num = f"CAST({name} AS DOUBLE)"
+        text = "CAST(NULL AS VARCHAR)"
+        return (f"SELECT '{name}' AS column_name, count({name}) AS n, avg({num}) AS mean, stddev_samp({num}) AS stddev, "
+                f"{text} AS min_text, {text} AS max_text, min({num}) AS min_num, max({num}) AS max_num FROM position_log")
+    num = (f"CASE WHEN regexp_full_match(trim({name}), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+           f"THEN CAST(trim({name}) AS DOUBLE) END")
+    return (f"SELECT '{name}' AS column_name, count({name}) AS n, avg({num}) AS mean, stddev_samp({num}) AS stddev, "
+            f"min({name}) AS min_text, max({name}) AS max_text, CAST(NULL AS DOUBLE) AS min_num, "
+            f"CAST(NULL AS DOUBLE) AS max_num FROM position_log")
+
+
+POSITION_HISTORY_PROFILE_SQL = "\nUNION ALL\n".join(
+    _profile_row(n, n in ("Lon", "Lat")) for n in POSITION_COLS
+)
+
+LATEST_POSITION_PER_VEHICLE_SQL = f"""WITH {_q.LOCATION}
+SELECT VehicleNumber, Lines, Brigade, Lat, Lon, event_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY VehicleNumber
+                               ORDER BY event_time DESC, timestamp DESC, "offset" DESC, pos DESC) AS rn
+  FROM loc_rows
+  WHERE VehicleNumber IS NOT NULL AND event_time IS NOT NULL
+    AND {_q.local('timestamp')} <= TIMESTAMP '2025-03-05 12:01:00'
+) WHERE rn = 1"""
