@@ -20,6 +20,14 @@ def event_time(col: str) -> str:
     )
 
 
+def haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """Great-circle distance in metres on a sphere of radius 6,371,000 m."""
+    return (
+        f"2 * 6371000 * asin(least(1, sqrt(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) "
+        f"+ cos(radians({lat1})) * cos(radians({lat2})) * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))))"
+    )
+
+
 def local(col: str) -> str:
     """Local wall clock of a record timestamp."""
     return f"(CAST({col} AS TIMESTAMP) + INTERVAL 1 HOUR)"

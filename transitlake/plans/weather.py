@@ -158,3 +158,51 @@ def weather_time_extent_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def wind_vector_view_job(spark: SparkSession, tables: str, t=DEFAULT_MINUTE, day: str = DEFAULT_DAY) -> DataFrame:
     return wind_vector_view(feeds.weather_log(spark, tables), t, day)
+
+
+# Reference SQL (DuckDB) of the queries above, with their default parameters.
+
+from transitlake.plans import sql_fragments as _q  # noqa: E402
+
+_DAY = f"DATE '{DEFAULT_DAY}'"
+_PICK = "rpad(substr(CAST(processingTime AS VARCHAR), 1, 14), 14, '0'), processingTime"
+_UV = "wind_speed * cos(radians(wind_angle)) AS u, wind_speed * sin(radians(wind_angle)) AS v"
+
+WEATHER_CLEAN_SQL = f"""WITH {_q.WEATHER}
+SELECT processingTime, time, temperature, wind_speed, wind_angle FROM readings"""
+
+WEATHER_TEMPERATURE_SERIES_SQL = f"""WITH {_q.WEATHER}
+SELECT time, temperature FROM readings WHERE CAST(time AS DATE) = {_DAY}"""
+
+WEATHER_HOUR_TICKS_SQL = f"""WITH {_q.WEATHER},
+ext AS (SELECT date_trunc('hour', min(time)) AS a, date_trunc('hour', max(time)) AS b
+        FROM readings WHERE CAST(time AS DATE) = {_DAY})
+SELECT tick, strftime(tick, '%H:%M') AS label
+FROM (SELECT unnest(generate_series(a, b + INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS tick FROM ext WHERE a IS NOT NULL)"""
+
+WIND_VECTORS_SQL = f"""WITH {_q.WEATHER}
+SELECT processingTime, time, {_UV}, CAST(52.24 AS DOUBLE) AS latitude, CAST(21.0 AS DOUBLE) AS longitude FROM readings"""
+
+WIND_SPEED_SCALED_SQL = f"""WITH {_q.WEATHER},
+rng AS (SELECT CAST(time AS DATE) AS day, min(wind_speed) AS lo, max(wind_speed) AS hi
+        FROM readings WHERE time IS NOT NULL GROUP BY 1)
+SELECT r.processingTime, r.time, r.wind_speed,
+       CASE WHEN g.hi <> g.lo THEN (r.wind_speed - g.lo) / (g.hi - g.lo) END AS scaled
+FROM readings r LEFT JOIN rng g ON g.day = CAST(r.time AS DATE)"""
+
+WEATHER_AT_TIME_SQL = f"""WITH {_q.WEATHER}
+SELECT processingTime, time, temperature, wind_speed, wind_angle FROM readings
+WHERE time = TIMESTAMP '{DEFAULT_MINUTE}' ORDER BY {_PICK} LIMIT 1"""
+
+WEATHER_TIME_EXTENT_SQL = f"""WITH {_q.WEATHER}
+SELECT CAST(time AS DATE) AS day, count(*) AS readings, min(time) AS first_time, max(time) AS last_time,
+       count(DISTINCT time) AS minutes
+FROM readings WHERE time IS NOT NULL GROUP BY 1"""
+
+WIND_VECTOR_VIEW_SQL = f"""WITH {_q.WEATHER},
+day_rows AS (SELECT * FROM readings WHERE CAST(time AS DATE) = {_DAY}),
+rng AS (SELECT min(wind_speed) AS lo, max(wind_speed) AS hi FROM day_rows),
+chosen AS (SELECT * FROM day_rows WHERE time = TIMESTAMP '{DEFAULT_MINUTE}' ORDER BY {_PICK} LIMIT 1)
+SELECT time, strftime(time, '%Y-%m-%d %H:%M') AS label, CAST(52.24 AS DOUBLE) AS latitude, CAST(21.0 AS DOUBLE) AS longitude, wind_speed, {_UV},
+       CASE WHEN hi <> lo THEN (wind_speed - lo) / (hi - lo) END AS scaled
+FROM chosen, rng"""
