@@ -130,3 +130,97 @@ def delay_estimate_job(spark: SparkSession, tables: str, radius_m: float = 150,
 
 def line_delay_summary_job(spark: SparkSession, tables: str) -> DataFrame:
     return line_delay_summary(delay_estimate_job(spark, tables))
+
+
+# Reference SQL (DuckDB) of the queries above, with their default parameters.
+
+from transitlake.plans import sql_fragments as _q  # noqa: E402
+from transitlake.plans.catalog import _TIMETABLE  # noqa: E402
+
+
+def _day_records(topic: str, name: str) -> str:
+    return f"""
+{name} AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY partition ORDER BY timestamp DESC, "offset" DESC) AS rn
+    FROM (SELECT DISTINCT ON (topic, partition, "offset") * FROM catalog_feed WHERE topic = '{topic}')
+    WHERE CAST({_q.local('timestamp')} AS DATE) = DATE '{SERVICE_DAY}'
+  ) WHERE rn = 1
+)"""
+
+
+DELAY_ESTIMATE_SQL = f"""WITH {_q.LOCATION},
+{_day_records('routes', 'route_recs')},
+{_day_records('stops', 'stop_recs')},
+{_q.route_rows('route_recs', 'route_rows')},
+{_q.stop_entries('stop_recs', 'stop_rows')},
+{_TIMETABLE},
+last_stop AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY zespol, slupek
+                                 ORDER BY timestamp DESC, partition DESC, "offset" DESC, pos DESC) AS rn
+    FROM stop_rows WHERE zespol IS NOT NULL AND slupek IS NOT NULL
+  ) WHERE rn = 1
+),
+line_stops AS (
+  SELECT DISTINCT r.line_number AS line, s.zespol, s.slupek,
+         TRY_CAST(trim(s.szer_geo) AS DOUBLE) AS lat, TRY_CAST(trim(s.dlug_geo) AS DOUBLE) AS lon
+  FROM route_rows r JOIN last_stop s ON s.zespol = r.nr_zespolu AND s.slupek = r.nr_przystanku
+),
+positions AS (
+  SELECT DISTINCT Lines, Lon, VehicleNumber, Time, Lat, Brigade, event_time FROM loc_rows
+  WHERE event_time IS NOT NULL AND Lat IS NOT NULL AND Lon IS NOT NULL AND Lines IS NOT NULL
+    AND Brigade IS NOT NULL AND VehicleNumber IS NOT NULL
+),
+near AS (
+  SELECT p.*, s.zespol, s.slupek,
+         row_number() OVER (PARTITION BY p.Lines, p.Lon, p.VehicleNumber, p.Time, p.Lat, p.Brigade, p.event_time
+                            ORDER BY {_q.haversine('CAST(p.Lat AS DOUBLE)', 'CAST(p.Lon AS DOUBLE)', 's.lat', 's.lon')},
+                                     s.zespol, s.slupek) AS rn
+  FROM positions p JOIN line_stops s ON s.line = p.Lines
+  WHERE s.lat IS NOT NULL AND s.lon IS NOT NULL
+    AND {_q.haversine('CAST(p.Lat AS DOUBLE)', 'CAST(p.Lon AS DOUBLE)', 's.lat', 's.lon')} <= 150
+),
+tagged AS (
+  SELECT p.*, n.zespol, n.slupek
+  FROM positions p LEFT JOIN (SELECT * FROM near WHERE rn = 1) n
+    ON n.Lines = p.Lines AND n.Lon = p.Lon AND n.VehicleNumber = p.VehicleNumber AND n.Time = p.Time
+   AND n.Lat = p.Lat AND n.Brigade = p.Brigade AND n.event_time = p.event_time
+),
+ordered AS (
+  SELECT *, lag((zespol, slupek)) OVER w AS prev_stop, row_number() OVER w AS k
+  FROM tagged WINDOW w AS (PARTITION BY VehicleNumber ORDER BY event_time, Lat, Lon, Lines, Brigade, Time)
+),
+passages AS (
+  SELECT VehicleNumber, Lines AS line, Brigade AS brigade, zespol AS stop_group, slupek AS pole, event_time AS actual
+  FROM ordered WHERE zespol IS NOT NULL AND (k = 1 OR prev_stop IS DISTINCT FROM (zespol, slupek))
+),
+sched AS (
+  SELECT DISTINCT line, brigade, stop_group, pole,
+         TIMESTAMP '{SERVICE_DAY} 00:00:00'
+         + to_seconds(CAST(split_part(time, ':', 1) AS INTEGER) * 3600 + CAST(split_part(time, ':', 2) AS INTEGER) * 60
+                      + CAST(split_part(time, ':', 3) AS INTEGER)) AS scheduled
+  FROM deps WHERE regexp_full_match(time, '[0-9]{{1,3}}:[0-5][0-9]:[0-5][0-9]')
+),
+matched AS (
+  SELECT p.*, s.scheduled,
+         row_number() OVER (PARTITION BY p.VehicleNumber, p.line, p.brigade, p.stop_group, p.pole, p.actual
+                            ORDER BY abs(epoch(p.actual) - epoch(s.scheduled)), s.scheduled) AS rn
+  FROM passages p JOIN sched s
+    ON s.line = p.line AND s.brigade = p.brigade AND s.stop_group = p.stop_group AND s.pole = p.pole
+  WHERE abs(epoch(p.actual) - epoch(s.scheduled)) <= 1800
+)
+SELECT VehicleNumber, line, brigade, stop_group, pole, actual, scheduled, epoch(actual) - epoch(scheduled) AS delay_s
+FROM matched WHERE rn = 1"""
+
+LINE_DELAY_SUMMARY_SQL = f"""WITH delays AS ({DELAY_ESTIMATE_SQL}),
+ranked AS (
+  SELECT line, delay_s, row_number() OVER (PARTITION BY line ORDER BY delay_s) - 1 AS idx,
+         count(*) OVER (PARTITION BY line) AS n
+  FROM delays
+)
+SELECT line, count(*) AS passages, avg(delay_s) AS mean_delay_s,
+       max(CASE WHEN idx = CAST(floor(0.5 * n) AS BIGINT) THEN delay_s END) AS p50_delay_s,
+       max(CASE WHEN idx = CAST(floor(0.9 * n) AS BIGINT) THEN delay_s END) AS p90_delay_s,
+       avg(CASE WHEN delay_s > {LATE_AFTER_S} THEN 1.0 ELSE 0.0 END) AS late_share
+FROM ranked GROUP BY line"""

@@ -2,8 +2,8 @@
 
 The reference SQL states, in plain SQL over the feed tables registered as
 views (``location_feed``, ``catalog_feed``, ``position_log``,
-``weather_log``), what a query returns; tests run it in DuckDB with the
-session time zone UTC and compare with the Spark result. Record timestamps
+``weather_log``), what a query returns; tests run it in DuckDB and compare with the Spark result; the SQL does not
+depend on DuckDB's session time zone. Record timestamps
 become local time by adding one hour, as the feeds' zone is UTC+1 in the
 period the tables cover.
 """
@@ -30,7 +30,7 @@ def haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
 
 def local(col: str) -> str:
     """Local wall clock of a record timestamp."""
-    return f"(CAST({col} AS TIMESTAMP) + INTERVAL 1 HOUR)"
+    return f"(timezone('UTC', {col}) + INTERVAL 1 HOUR)"
 
 
 def json_float(e: str, field: str) -> str:
