@@ -32,7 +32,7 @@ LATE_AFTER_S = 180
 
 def complete_positions(location_records: DataFrame) -> DataFrame:
     """Distinct decoded elements with time, position, line, brigade and vehicle all present."""
-    rows = decode.decode_positions(location_records)
+    rows = decode.decode_positions(feeds.unique_records(location_records), unique=True)
     need = ["event_time", "Lat", "Lon", "Lines", "Brigade", "VehicleNumber"]
     for c in need:
         rows = rows.where(F.col(c).isNotNull())

@@ -200,7 +200,7 @@ def latest_position_per_vehicle(location_records: DataFrame, as_of, tz: str = FE
     """Last known report of every vehicle from all location records received up to ``as_of``."""
     recs = location_records.where(F.col("timestamp") <= instant_of_local(as_of, tz))
     fields = ["Lines", "Brigade", "Lat", "Lon", "VehicleNumber", "Time"]
-    rows = decode.decode_positions(recs, fields).where(
+    rows = decode.decode_positions(feeds.unique_records(recs), fields, unique=True).where(
         F.col("VehicleNumber").isNotNull() & F.col("event_time").isNotNull()
     )
     best = rows.groupBy("VehicleNumber").agg(

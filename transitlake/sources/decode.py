@@ -25,38 +25,50 @@ def location_payload_schema(fields: list[str] | None = None) -> T.StructType:
     return T.StructType([T.StructField("result", T.ArrayType(elem))])
 
 
-def parse_location(records: DataFrame, fields: list[str] | None = None) -> DataFrame:
+def parse_location(records: DataFrame, fields: list[str] | None = None, unique: bool = False) -> DataFrame:
     """One row per record: record columns and ``result`` (NULL unless a JSON array).
 
-    Copies of a record are removed here, on the parsed payload.
+    Copies of a record are removed here, on the parsed and pruned payload,
+    unless ``unique`` says the caller already holds one row per record (see
+    :func:`transitlake.sources.feeds.unique_records`).
     """
     parsed = records.select(
         *RECORD_COLS,
         F.from_json(payload_text("value"), location_payload_schema(fields)).getField("result").alias("result"),
     )
-    return distinct_by_record(parsed)
+    return parsed if unique else distinct_by_record(parsed)
+
+
+def elements(parsed: DataFrame, keep: list[str], array: str = "result", out: str = "e") -> DataFrame:
+    """``keep`` columns, ``pos`` (0-based index) and ``out`` for every element of ``array``.
+
+    A NULL or empty array gives no row. The outer form of ``posexplode``
+    followed by a filter on ``pos`` is used on purpose: the inner form makes
+    the optimizer add a ``size(array) > 0`` filter below the explode, which
+    evaluates ``from_json`` a second time for every record.
+    """
+    return parsed.select(*keep, F.posexplode_outer(array).alias("pos", out)).where(F.col("pos").isNotNull())
 
 
 def explode_positions(parsed: DataFrame, fields: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
     """Elements of parsed location records, ``pos`` = 0-based index; a NULL element is an all-NULL row."""
     names = fields or feeds.POSITION_FIELDS
     keep = keep if keep is not None else ["partition", "offset", "timestamp"]
-    return parsed.select(*keep, F.posexplode("result").alias("pos", "e")).select(
-        *keep, "pos", *[F.col("e").getField(n).alias(n) for n in names]
-    )
+    return elements(parsed, keep).select(*keep, "pos", *[F.col("e").getField(n).alias(n) for n in names])
 
 
 def with_event_time(df: DataFrame, time_col: str = "Time") -> DataFrame:
     return df.withColumn("event_time", parse_report_time(time_col))
 
 
-def decode_positions(location_records: DataFrame, fields: list[str] | None = None) -> DataFrame:
+def decode_positions(location_records: DataFrame, fields: list[str] | None = None, unique: bool = False) -> DataFrame:
     """Typed position rows of every location record, with the parsed event time.
 
     Columns: partition, offset, timestamp, pos, the six position fields,
     event_time (TIMESTAMP_NTZ, NULL when ``Time`` is not ``yyyy-MM-dd HH:mm:ss``).
+    ``unique``: the records hold no copies already, so none are removed here.
     """
-    parsed = parse_location(location_records, fields)
+    parsed = parse_location(location_records, fields, unique)
     rows = explode_positions(parsed, fields)
     return with_event_time(rows) if fields is None or "Time" in fields else rows
 

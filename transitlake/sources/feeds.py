@@ -5,14 +5,15 @@ A feed table holds Kafka records as the Kafka source gives them:
 A record is identified by ``(topic, partition, offset)``; a redelivered record
 is an identical copy. Readers here never shuffle the raw ``value`` column just
 to remove copies: callers first reduce a record to the few columns they need
-(see :func:`distinct_by_record`).
+(see :func:`distinct_by_record`), or drop copies from keys and file
+positions alone (see :func:`unique_records`).
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,6 +116,39 @@ def distinct_by_record(df: DataFrame, key: list[str] | None = None) -> DataFrame
     return df.dropDuplicates(key or RECORD_KEY)
 
 
+# Largest number of surplus copies removed with a broadcast anti-join; beyond
+# it the copies are removed by a keyed de-duplication (a shuffle of records).
+MAX_BROADCAST_COPIES = 2_000_000
+
+
+def unique_records(records: DataFrame, max_broadcast: int = MAX_BROADCAST_COPIES) -> DataFrame:
+    """One row per (topic, partition, offset), without shuffling payloads when copies are few.
+
+    Copies are found from keys and file positions only (``_metadata`` of the
+    file scan): the keys are counted with a map-side combine, the surplus
+    copies of repeated keys (every copy but the first by file and row) are
+    listed and counted, and when
+    there are at most ``max_broadcast`` of them they are removed by a
+    broadcast anti-join on (file, row), so the records themselves are never
+    shuffled. More copies than that, or an input that is not a plain file
+    scan, fall back to a keyed de-duplication.
+    """
+    try:
+        ids = records.select(
+            *RECORD_KEY, F.col("_metadata.file_path").alias("_f"), F.col("_metadata.row_index").alias("_r")
+        )
+    except Exception:
+        return records.dropDuplicates(RECORD_KEY)
+    dup_keys = ids.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
+    copies = ids.join(dup_keys, RECORD_KEY, "left_semi")
+    first = Window.partitionBy(*RECORD_KEY).orderBy("_f", "_r")
+    surplus = copies.withColumn("_k", F.row_number().over(first)).where(F.col("_k") > 1).select("_f", "_r")
+    if surplus.count() > max_broadcast:
+        return records.dropDuplicates(RECORD_KEY)
+    tagged = records.select("*", F.col("_metadata.file_path").alias("_f"), F.col("_metadata.row_index").alias("_r"))
+    return tagged.join(F.broadcast(surplus), ["_f", "_r"], "left_anti").drop("_f", "_r")
+
+
 def location_feed(spark: SparkSession, tables: str) -> DataFrame:
     """Records of topic ``transport-location`` from ``<tables>/location_feed.parquet``."""
     return topic_records(read_feed(spark, tables, "location_feed"), LOCATION_TOPIC)
