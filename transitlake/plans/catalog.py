@@ -200,8 +200,10 @@ def routes_daily_diff(catalog_records: DataFrame) -> DataFrame:
 
 def departures_at_stop(catalog_records: DataFrame, stop_group: str, service_day: str = SERVICE_DAY) -> DataFrame:
     """Scheduled departures of all lines at one stop group, with the scheduled local time."""
-    deps = decode.decode_timetable(feeds.topic_records(catalog_records, feeds.TIMETABLE_TOPIC))
-    deps = deps.where(F.col("stop_group") == F.lit(stop_group))
+    recs = feeds.topic_records(catalog_records, feeds.TIMETABLE_TOPIC)
+    # Only the request key is parsed to choose records; their departures are decoded afterwards.
+    asked = F.from_json(feeds.payload_text("key"), feeds.TIMETABLE_KEY).getField("busstopId")
+    deps = decode.decode_timetable(recs.where(asked == F.lit(stop_group)))
     key = ["pole", "line", "brigade", "variant", "time"]
     distinct = deps.groupBy(*key).agg(F.max("direction").alias("direction"))
     return distinct.select(
