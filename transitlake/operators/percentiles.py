@@ -17,24 +17,41 @@ rule is stated: for n = 2920 and q = 35 it is 1021.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rank_percentiles(df: DataFrame, value: str, qs, by: list[str] = ()) -> DataFrame:
-    """Long form: one row per (by…, q) of a group with values: ``by…, q, <value>, n``."""
+def ranked_counts(df: DataFrame, value: str, by: list[str] = ()) -> DataFrame:
+    """Distinct non-null values of each group with ``_c`` = their count, ``_end`` = the
+    running count up to and including them in ascending order, and ``n`` = the group size.
+    """
     by = list(by)
     counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
     running = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*by)
-    ranged = counts.select(
+    return counts.select(
         *by, value, "_c",
         F.sum("_c").over(running).alias("_end"),
         F.sum("_c").over(whole).alias("n"),
     )
-    targets = F.array(
-        *[F.struct(F.lit(int(q)).alias("q"), F.floor((F.lit(float(q)) / F.lit(100.0)) * F.col("n")).alias("i")) for q in qs]
-    )
+
+
+def rank_index(q) -> Column:
+    """0-based index of percentile ``q`` in a group of ``n`` values: floor(q/100 * n) in double arithmetic."""
+    return F.floor((F.lit(float(q)) / F.lit(100.0)) * F.col("n"))
+
+
+def holds_rank(q) -> Column:
+    """True on the ranked-counts row whose index range holds percentile ``q``."""
+    i = rank_index(q)
+    return (i >= F.col("_end") - F.col("_c")) & (i < F.col("_end"))
+
+
+def rank_percentiles(df: DataFrame, value: str, qs, by: list[str] = ()) -> DataFrame:
+    """Long form: one row per (by…, q) of a group with values: ``by…, q, <value>, n``."""
+    by = list(by)
+    ranged = ranked_counts(df, value, by)
+    targets = F.array(*[F.struct(F.lit(int(q)).alias("q"), rank_index(q).alias("i")) for q in qs])
     hits = F.filter(
         targets, lambda t: (t.getField("i") >= F.col("_end") - F.col("_c")) & (t.getField("i") < F.col("_end"))
     )
@@ -43,13 +60,6 @@ def rank_percentiles(df: DataFrame, value: str, qs, by: list[str] = ()) -> DataF
     )
 
 
-def wide_percentiles(long: DataFrame, value: str, qs, by: list[str], prefix: str = "p") -> DataFrame:
-    """Pivot the long form to one column per q (``p10``, ``p25`` …) without a second pass over the data."""
-    return long.groupBy(*by).agg(
-        *[F.max(F.when(F.col("q") == F.lit(int(q)), F.col(value))).alias(f"{prefix}{int(q)}") for q in qs]
-    )
-
-
 def approx_percentiles(df: DataFrame, value: str, qs, by: list[str], accuracy: int = 10000) -> DataFrame:
     """``percentile_approx`` per group (rank error about 1/accuracy of n), exact n; long form."""
     fractions = F.array(*[F.lit(float(q) / 100.0) for q in qs])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from transitlake.functions.times import FEED_TZ, add_seconds, clock_seconds, seconds_between, service_day_start
 from transitlake.operators.nearest import nearest_on_line
-from transitlake.operators.percentiles import rank_percentiles, wide_percentiles
+from transitlake.operators.percentiles import holds_rank, ranked_counts
 from transitlake.operators.series import previous_in_series
 from transitlake.operators.snapshots import catalog_records_at
 from transitlake.plans.catalog import last_entry_per_stop
@@ -111,16 +111,20 @@ def delay_estimate(location_records: DataFrame, catalog_records: DataFrame, radi
 
 
 def line_delay_summary(delays: DataFrame) -> DataFrame:
-    """Per line: matched passages, mean delay, rank percentiles 50 and 90, share later than 3 minutes."""
-    stats = delays.groupBy("line").agg(
-        F.count(F.lit(1)).alias("passages"), F.avg("delay_s").alias("mean_delay_s"),
-        F.avg((F.col("delay_s") > F.lit(float(LATE_AFTER_S))).cast("double")).alias("late_share"),
-    )
-    pct = wide_percentiles(rank_percentiles(delays, "delay_s", [50, 90], by=["line"]), "delay_s", [50, 90], ["line"],
-                           prefix="p")
-    return stats.join(pct, "line", "left").select(
-        "line", "passages", "mean_delay_s", F.col("p50").alias("p50_delay_s"), F.col("p90").alias("p90_delay_s"),
-        "late_share",
+    """Per line: matched passages, mean delay, rank percentiles 50 and 90, share later than 3 minutes.
+
+    Everything comes from one table of (line, delay) counts with running
+    sums, so the delays are read once and no two branches are joined.
+    """
+    ranged = ranked_counts(delays, "delay_s", ["line"])
+    weighted = F.col("delay_s") * F.col("_c")
+    return ranged.groupBy("line").agg(
+        F.max("n").alias("passages"),
+        (F.sum(weighted) / F.max("n")).alias("mean_delay_s"),
+        F.max(F.when(holds_rank(50), F.col("delay_s"))).alias("p50_delay_s"),
+        F.max(F.when(holds_rank(90), F.col("delay_s"))).alias("p90_delay_s"),
+        (F.sum(F.when(F.col("delay_s") > F.lit(float(LATE_AFTER_S)), F.col("_c")).otherwise(0)) / F.max("n"))
+        .alias("late_share"),
     )
 
 

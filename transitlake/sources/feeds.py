@@ -125,13 +125,13 @@ def unique_records(records: DataFrame, max_broadcast: int = MAX_BROADCAST_COPIES
     """One row per (topic, partition, offset), without shuffling payloads when copies are few.
 
     Copies are found from keys and file positions only (``_metadata`` of the
-    file scan): the keys are counted with a map-side combine, the surplus
-    copies of repeated keys (every copy but the first by file and row) are
-    listed and counted, and when
-    there are at most ``max_broadcast`` of them they are removed by a
-    broadcast anti-join on (file, row), so the records themselves are never
-    shuffled. More copies than that, or an input that is not a plain file
-    scan, fall back to a keyed de-duplication.
+    file scan): one aggregation of the keys (with a map-side combine) counts
+    the surplus copies; without any, the records are returned as they are.
+    Otherwise the surplus copies of repeated keys (every copy but the first
+    by file and row) are listed, and when there are at most ``max_broadcast``
+    of them they are removed by a broadcast anti-join on (file, row), so the
+    records themselves are never shuffled. More copies than that, or an
+    input that is not a plain file scan, fall back to a keyed de-duplication.
     """
     try:
         ids = records.select(
@@ -139,12 +139,16 @@ def unique_records(records: DataFrame, max_broadcast: int = MAX_BROADCAST_COPIES
         )
     except Exception:
         return records.dropDuplicates(RECORD_KEY)
-    dup_keys = ids.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
+    per_key = ids.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("_n"))
+    extra = per_key.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("extra")).first()["extra"]
+    if extra == 0:
+        return records
+    if extra > max_broadcast:
+        return records.dropDuplicates(RECORD_KEY)
+    dup_keys = per_key.where(F.col("_n") > 1).drop("_n")
     copies = ids.join(dup_keys, RECORD_KEY, "left_semi")
     first = Window.partitionBy(*RECORD_KEY).orderBy("_f", "_r")
     surplus = copies.withColumn("_k", F.row_number().over(first)).where(F.col("_k") > 1).select("_f", "_r")
-    if surplus.count() > max_broadcast:
-        return records.dropDuplicates(RECORD_KEY)
     tagged = records.select("*", F.col("_metadata.file_path").alias("_f"), F.col("_metadata.row_index").alias("_r"))
     return tagged.join(F.broadcast(surplus), ["_f", "_r"], "left_anti").drop("_f", "_r")
 
