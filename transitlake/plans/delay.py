@@ -24,7 +24,7 @@ from transitlake.operators.series import previous_in_series
 from transitlake.operators.snapshots import catalog_records_at
 from transitlake.plans.catalog import last_entry_per_stop
 from transitlake.functions.text import as_double
-from transitlake.sources import decode, feeds
+from transitlake.sources import decode, feeds, workspace
 
 SERVICE_DAY = "2025-03-05"
 LATE_AFTER_S = 180
@@ -62,9 +62,14 @@ def passages(positions: DataFrame, line_stops: DataFrame, radius_m: float = 150)
         key_cols=["zespol", "slupek"], radius_m=radius_m, keep_unmatched=True,
     ).withColumn("stop", F.when(F.col("near_zespol").isNotNull(), F.struct("near_zespol", "near_slupek")))
     # Order within a vehicle: time, then the remaining fields so equal times order deterministically.
-    tagged = tagged.withColumn("_ord", F.struct("event_time", "Lat", "Lon", "Lines", "Brigade", "Time"))
+    tagged = tagged.select(
+        "VehicleNumber", "Lines", "Brigade", "event_time", "stop",
+        F.struct("event_time", "Lat", "Lon", "Lines", "Brigade", "Time").alias("_ord"),
+    )
+    # The scan below reads its input twice; store it once instead of decoding and matching twice.
+    tagged = workspace.materialize(tagged)
     with_prev = previous_in_series(
-        tagged, ["VehicleNumber"], "_ord", ["stop"], F.to_date("event_time"), out="prev"
+        tagged, ["VehicleNumber"], "_ord", ["stop"], F.date_trunc("hour", "event_time"), out="prev"
     )
     starts = with_prev.where(
         F.col("stop").isNotNull() & (F.col("prev").isNull() | ~F.col("prev.stop").eqNullSafe(F.col("stop")))

@@ -21,7 +21,7 @@ from transitlake.functions.times import (
 )
 from transitlake.operators.percentiles import rank_percentiles
 from transitlake.operators.series import previous_in_series
-from transitlake.sources import decode, feeds
+from transitlake.sources import decode, feeds, workspace
 
 POSITION_COLS = feeds.POSITION_FIELDS
 DEFAULT_AS_OF = "2025-03-03 08:00:00"
@@ -140,12 +140,12 @@ def vehicle_update_interval(positions: DataFrame) -> DataFrame:
     carry-over between days, so a vehicle's long history is not one task.
     """
     r = with_event_time(positions).where(F.col("VehicleNumber").isNotNull() & F.col("event_time").isNotNull())
-    times = r.select("VehicleNumber", "event_time").distinct()
+    times = workspace.materialize(r.select("VehicleNumber", "event_time").distinct())
     bucket = F.to_date("event_time")
     prev = previous_in_series(times, ["VehicleNumber"], "event_time", ["event_time"], bucket, out="prev")
-    gaps = prev.select(
+    gaps = workspace.materialize(prev.select(
         "VehicleNumber", "event_time", seconds_between(F.col("prev.event_time"), F.col("event_time")).alias("gap_s")
-    )
+    ))
     summary = gaps.groupBy("VehicleNumber").agg(
         F.count(F.lit(1)).alias("reports"), F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"), F.max("gap_s").alias("max_gap_s"),

@@ -35,6 +35,20 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder; its lineage is cut.
+
+    For plans read by several branches (a scan along a series reads its input
+    once per level): without it each branch recomputes the whole upstream
+    plan, and a lost executor recomputes it again. Only narrow projections
+    are worth storing this way.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/transitlake/checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A folder for one run's output: ``<shared>/transitlake/<name>/<time>-<id>`` (not yet created)."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
