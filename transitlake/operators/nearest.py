@@ -11,6 +11,11 @@ functions:
   each position only looks at the array of its own (line, cell). Joining on
   (line, cell) also spreads a busy line over many join keys.
 
+The index is built from the route catalogue, which grows with the network and
+not with the number of positions. Its entries are counted first: up to
+``max_broadcast`` entries it is broadcast, so the positions are never
+shuffled; beyond that the join shuffles both sides on (line[, cell]).
+
 Ties in distance go to the smallest stop key, by code point.
 """
 
@@ -21,6 +26,9 @@ from pyspark.sql import functions as F
 
 from transitlake.functions.geo import cell_of, cell_size_deg, haversine_m
 
+# Largest number of index entries (stop listings) broadcast to the positions.
+MAX_BROADCAST_ENTRIES = 1_000_000
+
 
 def _candidate_struct(cands: DataFrame, lat: str, lon: str, key_cols: list[str], payload: list[str]) -> Column:
     cols = [F.col(lat).cast("double").alias("_lat"), F.col(lon).cast("double").alias("_lon")]
@@ -42,6 +50,12 @@ def _pick(arr: Column, plat: Column, plon: Column, key_cols: list[str], payload:
     return F.array_min(scored_arr)
 
 
+def _sized(index: DataFrame, entries: int, max_broadcast: int | None) -> DataFrame:
+    """The index, marked for broadcast when its counted entries are within the limit."""
+    limit = MAX_BROADCAST_ENTRIES if max_broadcast is None else max_broadcast
+    return F.broadcast(index) if entries <= limit else index
+
+
 def nearest_on_line(
     points: DataFrame,
     candidates: DataFrame,
@@ -56,6 +70,7 @@ def nearest_on_line(
     payload: list[str] = (),
     radius_m: float | None = None,
     keep_unmatched: bool = False,
+    max_broadcast: int | None = None,
 ) -> DataFrame:
     """``points`` plus ``distance_m`` and the key/payload columns of their nearest candidate.
 
@@ -71,6 +86,7 @@ def nearest_on_line(
 
     if radius_m is None:
         index = cands.groupBy(F.col(cand_line).alias("_line")).agg(F.collect_list(cstruct).alias("_cands"))
+        index = _sized(index, cands.count(), max_broadcast)
         joined = pts.join(index, pts[point_line] == index["_line"], how)
     else:
         dlat, dlon = cell_size_deg(radius_m)
@@ -84,6 +100,7 @@ def nearest_on_line(
             "_line", "_cy", F.explode(F.transform(offsets, lambda o: F.col("_clon") + o)).alias("_cx"), "_c"
         )
         index = spread.groupBy("_line", "_cy", "_cx").agg(F.collect_list("_c").alias("_cands"))
+        index = _sized(index, 9 * cands.count(), max_broadcast)
         plat_c, plon_c = cell_of(F.col(point_lat).cast("double"), F.col(point_lon).cast("double"), dlat, dlon)
         pts = pts.withColumn("_py", plat_c).withColumn("_px", plon_c)
         joined = pts.join(
