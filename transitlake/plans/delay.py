@@ -14,7 +14,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions.times import FEED_TZ, add_seconds, clock_seconds, seconds_between, service_day_start
@@ -133,6 +133,57 @@ def line_delay_summary(delays: DataFrame) -> DataFrame:
     )
 
 
+def stop_headways(location_records: DataFrame, catalog_records: DataFrame, radius_m: float = 150,
+                  service_day: str = SERVICE_DAY, tz: str = FEED_TZ) -> DataFrame:
+    """Spacing of a line's passages at each of its stops: how regular the service is, and where vehicles bunch.
+
+    Passages are those of the delay estimate (first report of a vehicle's run
+    at a stop), matched or not to the timetable. Per (line, stop group, pole)
+    the passages are ordered by time; a headway is the time from the previous
+    passage. The window sees one stop of one line on one day.
+    """
+    runs = passages(complete_positions(location_records), line_stops_on_day(catalog_records, service_day, tz), radius_m)
+    stop = ["line", "stop_group", "pole"]
+    order = Window.partitionBy(*stop).orderBy("actual", "VehicleNumber")
+    gaps = runs.withColumn("headway_s", seconds_between(F.lag("actual").over(order), F.col("actual")))
+    counts = gaps.groupBy(*stop).agg(F.count(F.lit(1)).alias("passages"), F.max("headway_s").alias("max_headway_s"))
+    ranged = ranked_counts(gaps, "headway_s", stop)
+    stats = ranged.groupBy(*stop).agg(
+        (F.sum(F.col("headway_s") * F.col("_c")) / F.max("n")).alias("mean_headway_s"),
+        F.max(F.when(holds_rank(50), F.col("headway_s"))).alias("p50_headway_s"),
+    )
+    return counts.join(stats, stop, "left").select(
+        *stop, "passages", "mean_headway_s", "p50_headway_s", "max_headway_s"
+    )
+
+
+def timetable_coverage(location_records: DataFrame, catalog_records: DataFrame,
+                       service_day: str = SERVICE_DAY) -> DataFrame:
+    """Per (line, brigade): vehicles seen reporting on the service day and scheduled departures.
+
+    A brigade with vehicles but no departures cannot be matched by the delay
+    estimate; one with departures but no vehicles did not report.
+    """
+    rows = decode.decode_positions(feeds.unique_records(location_records), ["Lines", "Brigade", "VehicleNumber", "Time"],
+                                   unique=True)
+    seen = rows.where(
+        F.col("Lines").isNotNull() & F.col("Brigade").isNotNull() & F.col("VehicleNumber").isNotNull()
+        & (F.to_date("event_time") == F.lit(service_day).cast("date"))
+    ).groupBy(F.col("Lines").alias("line"), F.col("Brigade").alias("brigade")).agg(
+        F.count_distinct("VehicleNumber").alias("vehicles")
+    )
+    deps = decode.decode_timetable(feeds.topic_records(catalog_records, feeds.TIMETABLE_TOPIC))
+    planned = deps.where(F.col("line").isNotNull() & F.col("brigade").isNotNull()).select(
+        "line", "brigade", "stop_group", "pole", "time"
+    ).distinct().groupBy("line", "brigade").agg(F.count(F.lit(1)).alias("departures"))
+    both = seen.join(planned, ["line", "brigade"], "full")
+    return both.select(
+        "line", "brigade",
+        F.coalesce("vehicles", F.lit(0)).cast("long").alias("vehicles"),
+        F.coalesce("departures", F.lit(0)).cast("long").alias("departures"),
+    )
+
+
 def delay_estimate_job(spark: SparkSession, tables: str, radius_m: float = 150, window_s: float = 1800) -> DataFrame:
     return delay_estimate(feeds.location_feed(spark, tables), feeds.catalog_feed(spark, tables), radius_m, window_s)
 
@@ -141,6 +192,14 @@ def line_delay_summary_job(spark: SparkSession, tables: str) -> DataFrame:
     return line_delay_summary(delay_estimate_job(spark, tables))
 
 
+def stop_headways_job(spark: SparkSession, tables: str, radius_m: float = 150) -> DataFrame:
+    return stop_headways(feeds.location_feed(spark, tables), feeds.catalog_feed(spark, tables), radius_m)
+
+
+def timetable_coverage_job(spark: SparkSession, tables: str) -> DataFrame:
+    return timetable_coverage(feeds.location_feed(spark, tables), feeds.catalog_feed(spark, tables))
+
+
 # Reference SQL (DuckDB) of the queries above, with their default parameters.
 
 from transitlake.plans import sql_fragments as _q  # noqa: E402
@@ -158,7 +217,7 @@ def _day_records(topic: str, name: str) -> str:
 )"""
 
 
-DELAY_ESTIMATE_SQL = f"""WITH {_q.LOCATION},
+_PASSAGE_CTES = f"""WITH {_q.LOCATION},
 {_day_records('routes', 'route_recs')},
 {_day_records('stops', 'stop_recs')},
 {_q.route_rows('route_recs', 'route_rows')},
@@ -203,7 +262,9 @@ ordered AS (
 passages AS (
   SELECT VehicleNumber, Lines AS line, Brigade AS brigade, zespol AS stop_group, slupek AS pole, event_time AS actual
   FROM ordered WHERE zespol IS NOT NULL AND (k = 1 OR prev_stop IS DISTINCT FROM (zespol, slupek))
-),
+)"""
+
+DELAY_ESTIMATE_SQL = f"""{_PASSAGE_CTES},
 sched AS (
   SELECT DISTINCT line, brigade, stop_group, pole,
          TIMESTAMP '{SERVICE_DAY} 00:00:00'
@@ -233,3 +294,39 @@ SELECT line, count(*) AS passages, avg(delay_s) AS mean_delay_s,
        max(CASE WHEN idx = CAST(floor(0.9 * n) AS BIGINT) THEN delay_s END) AS p90_delay_s,
        avg(CASE WHEN delay_s > {LATE_AFTER_S} THEN 1.0 ELSE 0.0 END) AS late_share
 FROM ranked GROUP BY line"""
+
+STOP_HEADWAYS_SQL = f"""{_PASSAGE_CTES},
+gaps AS (
+  SELECT line, stop_group, pole,
+         epoch(actual) - epoch(lag(actual) OVER (PARTITION BY line, stop_group, pole ORDER BY actual, VehicleNumber))
+           AS headway_s
+  FROM passages
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY line, stop_group, pole ORDER BY headway_s) - 1 AS idx,
+         count(*) OVER (PARTITION BY line, stop_group, pole) AS g
+  FROM gaps WHERE headway_s IS NOT NULL
+)
+SELECT c.line, c.stop_group, c.pole, c.passages, m.mean_headway_s, m.p50_headway_s, c.max_headway_s
+FROM (SELECT line, stop_group, pole, count(*) AS passages, max(headway_s) AS max_headway_s
+      FROM gaps GROUP BY ALL) c
+LEFT JOIN (SELECT line, stop_group, pole, avg(headway_s) AS mean_headway_s,
+                  max(CASE WHEN idx = CAST(floor(0.5 * g) AS BIGINT) THEN headway_s END) AS p50_headway_s
+           FROM ranked GROUP BY ALL) m USING (line, stop_group, pole)"""
+
+TIMETABLE_COVERAGE_SQL = f"""WITH {_q.LOCATION}, {_TIMETABLE},
+seen AS (
+  SELECT Lines AS line, Brigade AS brigade, count(DISTINCT VehicleNumber) AS vehicles FROM loc_rows
+  WHERE Lines IS NOT NULL AND Brigade IS NOT NULL AND VehicleNumber IS NOT NULL
+    AND CAST(event_time AS DATE) = DATE '{SERVICE_DAY}'
+  GROUP BY ALL
+),
+planned AS (
+  SELECT line, brigade, count(*) AS departures
+  FROM (SELECT DISTINCT line, brigade, stop_group, pole, time FROM deps
+        WHERE line IS NOT NULL AND brigade IS NOT NULL)
+  GROUP BY ALL
+)
+SELECT coalesce(s.line, p.line) AS line, coalesce(s.brigade, p.brigade) AS brigade,
+       coalesce(s.vehicles, 0) AS vehicles, coalesce(p.departures, 0) AS departures
+FROM seen s FULL OUTER JOIN planned p ON s.line = p.line AND s.brigade = p.brigade"""
