@@ -206,7 +206,8 @@ def latest_position_per_vehicle(location_records: DataFrame, as_of, tz: str = FE
     best = rows.groupBy("VehicleNumber").agg(
         F.max_by(
             F.struct("Lines", "Brigade", "Lat", "Lon", "event_time"),
-            F.struct("event_time", "timestamp", "offset", "pos"),
+            # Offsets count per Kafka partition, so the partition settles the last tie.
+            F.struct("event_time", "timestamp", "offset", "pos", "partition"),
         ).alias("b")
     )
     return best.select("VehicleNumber", "b.Lines", "b.Brigade", "b.Lat", "b.Lon", "b.event_time")
@@ -339,7 +340,8 @@ POSITION_HISTORY_PROFILE_SQL = "\nUNION ALL\n".join(
 LATEST_POSITION_PER_VEHICLE_SQL = f"""WITH {_q.LOCATION}
 SELECT VehicleNumber, Lines, Brigade, Lat, Lon, event_time FROM (
   SELECT *, row_number() OVER (PARTITION BY VehicleNumber
-                               ORDER BY event_time DESC, timestamp DESC, "offset" DESC, pos DESC) AS rn
+                               ORDER BY event_time DESC, timestamp DESC, "offset" DESC, pos DESC,
+                                        partition DESC) AS rn
   FROM loc_rows
   WHERE VehicleNumber IS NOT NULL AND event_time IS NOT NULL
     AND {_q.local('timestamp')} <= TIMESTAMP '2025-03-05 12:01:00'
