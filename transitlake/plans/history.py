@@ -19,7 +19,8 @@ from transitlake.functions.text import trimmed
 from transitlake.functions.times import (
     FEED_TZ, add_seconds, instant_of_local, ntz, parse_report_time, report_time_text, seconds_between, to_py_local,
 )
-from transitlake.operators.percentiles import rank_percentiles
+from transitlake.functions.geo import haversine_m
+from transitlake.operators.percentiles import holds_rank, rank_percentiles, ranked_counts
 from transitlake.operators.series import previous_in_series
 from transitlake.sources import decode, feeds, workspace
 
@@ -190,6 +191,44 @@ def position_history_profile(positions: DataFrame) -> DataFrame:
     return one.select(F.inline("cols"))
 
 
+# Longest gap between two reports that still gives a speed, and the speed counted as fast.
+MAX_SEGMENT_S = 120
+FAST_KMH = 80
+
+
+def line_speed_hourly(positions: DataFrame, max_segment_s: float = MAX_SEGMENT_S, fast_kmh: float = FAST_KMH) -> DataFrame:
+    """Speed of the fleet per line and hour from successive distinct reports of each vehicle.
+
+    Reports are one per (vehicle, report time) as in :func:`position_dedup`.
+    A segment joins a report to the vehicle's previous one when both have a
+    position (not NULL, not 0/0) and they are at most ``max_segment_s``
+    apart; its speed is the great-circle distance over the time. Segments
+    count for the line and hour of their later report: segments, mean and
+    median speed (rank rule), and the share faster than ``fast_kmh``.
+    """
+    reps = workspace.materialize(position_dedup(positions).select("VehicleNumber", "event_time", "Lines", "Lat", "Lon"))
+    prev = previous_in_series(reps, ["VehicleNumber"], "event_time", ["event_time", "Lat", "Lon"],
+                              F.to_date("event_time"), out="p")
+    located = (F.col("Lat").isNotNull() & F.col("Lon").isNotNull() & ~((F.col("Lat") == 0) & (F.col("Lon") == 0))
+               & F.col("p.Lat").isNotNull() & F.col("p.Lon").isNotNull() & ~((F.col("p.Lat") == 0) & (F.col("p.Lon") == 0)))
+    dt = seconds_between(F.col("p.event_time"), F.col("event_time"))
+    segs = prev.where(
+        F.col("Lines").isNotNull() & located & (dt > 0) & (dt <= F.lit(float(max_segment_s)))
+    ).select(
+        F.col("Lines").alias("line"), F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("hour"),
+        (haversine_m(F.col("p.Lat").cast("double"), F.col("p.Lon").cast("double"),
+                     F.col("Lat").cast("double"), F.col("Lon").cast("double")) / dt * F.lit(3.6)).alias("speed_kmh"),
+    )
+    ranged = ranked_counts(segs, "speed_kmh", ["line", "hour"])
+    return ranged.groupBy("line", "hour").agg(
+        F.max("n").alias("segments"),
+        (F.sum(F.col("speed_kmh") * F.col("_c")) / F.max("n")).alias("mean_speed_kmh"),
+        F.max(F.when(holds_rank(50), F.col("speed_kmh"))).alias("p50_speed_kmh"),
+        (F.sum(F.when(F.col("speed_kmh") > F.lit(float(fast_kmh)), F.col("_c")).otherwise(0)) / F.max("n"))
+        .alias("fast_share"),
+    )
+
+
 def show_history_profile(positions: DataFrame, rows: int = 20) -> None:
     """Print the stored schema and the first rows, untruncated."""
     positions.printSchema()
@@ -247,6 +286,10 @@ def position_history_profile_job(spark: SparkSession, tables: str, show: bool =
     return position_history_profile(positions)
 
 
+def line_speed_hourly_job(spark: SparkSession, tables: str) -> DataFrame:
+    return line_speed_hourly(feeds.position_log(spark, tables))
+
+
 def latest_position_per_vehicle_job(spark: SparkSession, tables: str, as_of="2025-03-05 12:01:00") -> DataFrame:
     return latest_position_per_vehicle(feeds.location_feed(spark, tables), as_of)
 
@@ -346,3 +389,33 @@ SELECT VehicleNumber, Lines, Brigade, Lat, Lon, event_time FROM (
   WHERE VehicleNumber IS NOT NULL AND event_time IS NOT NULL
     AND {_q.local('timestamp')} <= TIMESTAMP '2025-03-05 12:01:00'
 ) WHERE rn = 1"""
+
+LINE_SPEED_HOURLY_SQL = f"""{_REPORTS},
+best AS (
+  SELECT vehicle, event_time, Lines, Lat, Lon FROM (
+    SELECT *, row_number() OVER (PARTITION BY vehicle, event_time ORDER BY {_BEST_REPORT}) AS rn FROM reps
+  ) WHERE rn = 1
+),
+pairs AS (
+  SELECT *, lag(event_time) OVER w AS p_time, lag(Lat) OVER w AS p_lat, lag(Lon) OVER w AS p_lon
+  FROM best WINDOW w AS (PARTITION BY vehicle ORDER BY event_time)
+),
+segs AS (
+  SELECT Lines AS line, date_trunc('hour', event_time) AS hour,
+         {_q.haversine('CAST(p_lat AS DOUBLE)', 'CAST(p_lon AS DOUBLE)', 'CAST(Lat AS DOUBLE)', 'CAST(Lon AS DOUBLE)')}
+           / (epoch(event_time) - epoch(p_time)) * 3.6 AS speed_kmh
+  FROM pairs
+  WHERE Lines IS NOT NULL AND p_time IS NOT NULL
+    AND Lat IS NOT NULL AND Lon IS NOT NULL AND NOT (Lat = 0 AND Lon = 0)
+    AND p_lat IS NOT NULL AND p_lon IS NOT NULL AND NOT (p_lat = 0 AND p_lon = 0)
+    AND epoch(event_time) - epoch(p_time) > 0 AND epoch(event_time) - epoch(p_time) <= {MAX_SEGMENT_S}
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY line, hour ORDER BY speed_kmh) - 1 AS idx,
+         count(*) OVER (PARTITION BY line, hour) AS n
+  FROM segs
+)
+SELECT line, hour, count(*) AS segments, avg(speed_kmh) AS mean_speed_kmh,
+       max(CASE WHEN idx = CAST(floor(0.5 * n) AS BIGINT) THEN speed_kmh END) AS p50_speed_kmh,
+       avg(CASE WHEN speed_kmh > {FAST_KMH} THEN 1.0 ELSE 0.0 END) AS fast_share
+FROM ranked GROUP BY line, hour"""
