@@ -227,3 +227,23 @@ def test_fleet_windows_align_to_midnight(spark, tables):
         start = r["window_start"]
         assert start.minute % 15 == 0 and start.second == 0
         assert r["window_end"] - start == dt.timedelta(minutes=15)
+
+
+@pytest.mark.parametrize("name", ["latest_valid_snapshot", "fresh_positions", "payload_volume_daily"])
+def test_answers_do_not_depend_on_the_session_time_zone(spark, tables, name):
+    job = getattr(live, f"{name}_job", None) or getattr(quality, f"{name}_job")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = sorted(map(repr, spark_rows_utc(job(spark, tables))))
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        tokyo = sorted(map(repr, spark_rows_utc(job(spark, tables))))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == tokyo and utc
+
+
+def spark_rows_utc(df):
+    """Rows with instants as UTC epoch microseconds, so the session zone does not show in them."""
+    cols = [F.unix_micros(F.col(c)).alias(c) if t == "timestamp" else F.col(c) for c, t in df.dtypes]
+    return [tuple(r) for r in df.select(*cols).collect()]

@@ -250,3 +250,13 @@ def test_round_trip_of_the_three_encodings(spark):
     tt = decode.decode_timetable(records(spark, [json.dumps({"result": deps})], topic="timetable", keys=[key])).collect()
     assert [(r["stop_group"], r["pole"], r["line"], r["brigade"], r["time"]) for r in tt] == [
         ("7001", "01", "7", "1", "5:08:00")]
+
+
+def test_search_for_the_latest_snapshot_reaches_far_back(spark):
+    # Partition 0: one valid snapshot at 12:00, then hourly broken ones; partition 1 never valid.
+    p0 = records(spark, [snapshot(100, line="A")] + ["<html>"] * 5, partition=0, step_s=3600)
+    p1 = records(spark, [snapshot(5)] * 3, partition=1, step_s=3600)
+    recs = p0.unionByName(p1)
+    rows = live.latest_valid_snapshot(recs, "2025-03-06 06:00:00").collect()
+    assert {(r["partition"], r["offset"]) for r in rows} == {(0, 0)} and len(rows) == 100
+    assert live.latest_valid_snapshot(recs, "2025-03-05 11:59:59").count() == 0

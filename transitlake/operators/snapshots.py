@@ -5,6 +5,12 @@ The choice runs on record metadata only (key, timestamp, element count), so no
 raw payload is shuffled. The chosen set holds at most one row per topic
 partition — a bound fixed by the Kafka topic layout, not by data volume — so
 it is broadcast back to the feed and only the chosen payloads are decoded.
+
+The latest valid snapshot at a moment is searched backwards from that moment
+in growing time windows, so a live query reads the last minutes of the feed
+(the time filter reaches the Parquet scan and skips older row groups) and not
+its whole history; only partitions without a valid record in a window are
+searched further back.
 """
 
 from __future__ import annotations
@@ -12,10 +18,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.functions.times import FEED_TZ, instant_of_local
+import datetime as _dt
+
+from transitlake.functions.times import FEED_TZ, instant_of_local, to_py_local
 from transitlake.sources import decode, feeds
 
 DEFAULT_MIN_RECORDS = 100
+# First look-back window of the latest-snapshot search, and its growth factor.
+FIRST_LOOKBACK_S = 900
+LOOKBACK_GROWTH = 8
 
 
 def _latest_per_partition(meta: DataFrame) -> DataFrame:
@@ -45,9 +56,56 @@ def latest_valid_records(
     Newer invalid records are skipped, so the previous good snapshot is served.
     Columns: topic, partition, offset, timestamp, records.
     """
-    sizes = decode.record_sizes(_in_window(location_records, as_of, None, tz))
-    valid = sizes.where(F.col("records") >= F.lit(min_records))
-    return _latest_per_partition(valid)
+    if as_of is None:
+        sizes = decode.record_sizes(location_records)
+        return _latest_per_partition(sizes.where(F.col("records") >= F.lit(min_records)))
+    return _search_back(location_records, as_of, min_records, tz)
+
+
+def _search_back(location_records: DataFrame, as_of, min_records: int, tz: str) -> DataFrame:
+    """Latest valid record per partition at ``as_of``, looking back in growing windows.
+
+    One narrow scan gives every partition's first record time; each window
+    then sizes only the records of the partitions still without a valid one.
+    The collected rows are one per Kafka partition.
+    """
+    spark = location_records.sparkSession
+    upto = _in_window(location_records, as_of, None, tz)
+    first_seen = {
+        (r["topic"], r["partition"]): r["first_us"]
+        for r in upto.groupBy("topic", "partition").agg(F.unix_micros(F.min("timestamp")).alias("first_us")).collect()
+    }
+    chosen = []
+    pending = dict(first_seen)
+    lookback = float(FIRST_LOOKBACK_S)
+    local_as_of = to_py_local(as_of)
+    while pending:
+        since = local_as_of - _dt.timedelta(seconds=lookback)
+        which = None
+        for topic, partition in pending:
+            one = (F.col("topic") == F.lit(topic)) & (F.col("partition") == F.lit(partition))
+            which = one if which is None else which | one
+        recent = _in_window(upto, None, since, tz).where(which)
+        sizes = decode.record_sizes(recent).where(F.col("records") >= F.lit(min_records))
+        latest = _latest_per_partition(sizes).select(
+            "topic", "partition", "offset", F.unix_micros("timestamp").alias("ts_us"), "records"
+        )
+        for r in latest.collect():
+            chosen.append(tuple(r))
+            pending.pop((r["topic"], r["partition"]), None)
+        bound = _epoch_us(since, tz)
+        pending = {k: t for k, t in pending.items() if t < bound}
+        lookback *= LOOKBACK_GROWTH
+    rows = spark.createDataFrame(chosen, "topic string, partition int, offset bigint, ts_us bigint, records int")
+    return rows.select("topic", "partition", "offset", F.timestamp_micros("ts_us").alias("timestamp"), "records")
+
+
+def _epoch_us(value, tz: str) -> int:
+    """Microseconds since the epoch of a local wall-clock time in ``tz``."""
+    from zoneinfo import ZoneInfo
+
+    instant = to_py_local(value).replace(tzinfo=ZoneInfo(tz))
+    return (instant - _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)) // _dt.timedelta(microseconds=1)
 
 
 def chosen_records(records: DataFrame, chosen: DataFrame) -> DataFrame:
