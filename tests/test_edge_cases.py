@@ -260,3 +260,25 @@ def test_search_for_the_latest_snapshot_reaches_far_back(spark):
     rows = live.latest_valid_snapshot(recs, "2025-03-06 06:00:00").collect()
     assert {(r["partition"], r["offset"]) for r in rows} == {(0, 0)} and len(rows) == 100
     assert live.latest_valid_snapshot(recs, "2025-03-05 11:59:59").count() == 0
+
+
+def test_flatten_struct_names_leaves_by_path(spark):
+    df = spark.createDataFrame(
+        [((1, ("a", 2.5)), [1, 2], 7)],
+        "r struct<x:int, inner:struct<name:string, v:double>>, xs array<int>, n int",
+    )
+    flat = decode.flatten_struct(df)
+    assert flat.columns == ["r.x", "r.inner.name", "r.inner.v", "xs", "n"]
+    assert tuple(flat.first()) == (1, "a", 2.5, [1, 2], 7)
+    assert decode.flatten_struct(df, sep="_").columns[1] == "r_inner_name"
+
+
+def test_reading_files_by_name_pattern(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    for day in ("20250303", "20250304"):
+        pq.write_table(pa.table({"processingTime": [int(day + "1200")]}), str(tmp_path / f"weather-{day}.parquet"))
+    # Only the files of one day are listed and read.
+    got = feeds.read_matching(spark, str(tmp_path), "*-20250303*").collect()
+    assert [r["processingTime"] for r in got] == [202503031200]

@@ -57,6 +57,25 @@ def explode_positions(parsed: DataFrame, fields: list[str] | None = None, keep:
     return elements(parsed, keep).select(*keep, "pos", *[F.col("e").getField(n).alias(n) for n in names])
 
 
+def flatten_struct(df: DataFrame, sep: str = ".") -> DataFrame:
+    """Every struct column replaced by its leaf fields, named ``parent<sep>child``, at any depth.
+
+    Arrays and maps stay as they are; one projection, no data movement.
+    """
+    def leaves(col, name: str, dtype):
+        if isinstance(dtype, T.StructType):
+            out = []
+            for f in dtype.fields:
+                out += leaves(col.getField(f.name), f"{name}{sep}{f.name}", f.dataType)
+            return out
+        return [col.alias(name)]
+
+    cols = []
+    for f in df.schema.fields:
+        cols += leaves(F.col(f"`{f.name}`"), f.name, f.dataType)
+    return df.select(*cols)
+
+
 def with_event_time(df: DataFrame, time_col: str = "Time") -> DataFrame:
     return df.withColumn("event_time", parse_report_time(time_col))
 

@@ -91,6 +91,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def read_matching(spark: SparkSession, folder: str, glob: str) -> DataFrame:
+    """Parquet files of ``folder`` whose names match ``glob`` (e.g. one day's files ``*-20250303*``).
+
+    The file names are filtered while listing, so other files are never opened.
+    """
+    return spark.read.option("pathGlobFilter", glob).parquet(folder)
+
+
 def read_feed(spark: SparkSession, base: str, name: str) -> DataFrame:
     """A landed Kafka feed table with the fixed record schema."""
     return spark.read.schema(FEED_SCHEMA).parquet(table_path(base, name))
