@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with a reference result."""
+"""Order-insensitive comparison of a Spark result with the result of its reference SQL."""
 
 from __future__ import annotations
 
@@ -56,6 +56,6 @@ def duck_rows(con, sql: str, columns, digits: int = 6):
 
 def assert_same_rows(got, want, label: str = "") -> None:
     g, w = sorted(got, key=_key), sorted(want, key=_key)
-    assert len(g) == len(w), f"{label}: {len(g)} rows from Spark, {len(w)} from the reference"
+    assert len(g) == len(w), f"{label}: {len(g)} rows from Spark, {len(w)} from the SQL"
     for a, b in zip(g, w):
-        assert a == b, f"{label}: first difference\n spark:     {a}\n reference: {b}"
+        assert a == b, f"{label}: first difference\n spark:     {a}\n sql:       {b}"

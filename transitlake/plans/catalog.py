@@ -15,6 +15,7 @@ from transitlake.functions.text import as_double, strict_concat
 from transitlake.functions.times import FEED_TZ, add_seconds, clock_seconds, service_day_start
 from transitlake.operators.snapshots import catalog_records_at
 from transitlake.sources import decode, feeds
+from transitlake.plans import sql_fragments as _q
 
 DEFAULT_AS_OF = "2025-03-05 12:00:00"
 SERVICE_DAY = "2025-03-05"
@@ -266,7 +267,6 @@ def departures_at_stop_job(spark: SparkSession, tables: str, stop_group: str = "
 
 # Reference SQL (DuckDB) of the queries above, with their default parameters.
 
-from transitlake.plans import sql_fragments as _q  # noqa: E402
 
 _ALL_STOP_RECS = "all_stop_recs AS (SELECT DISTINCT ON (topic, partition, \"offset\") * FROM catalog_feed WHERE topic = 'stops')"
 _ALL_ROUTE_RECS = "all_route_recs AS (SELECT DISTINCT ON (topic, partition, \"offset\") * FROM catalog_feed WHERE topic = 'routes')"
@@ -372,7 +372,7 @@ FROM new n FULL OUTER JOIN old o
 WHERE o.line_number IS NULL OR n.line_number IS NULL
    OR n.nr_zespolu IS DISTINCT FROM o.nr_zespolu OR n.nr_przystanku IS DISTINCT FROM o.nr_przystanku"""
 
-_TIMETABLE = """tt AS (
+TIMETABLE_SQL_CTES = """tt AS (
   SELECT partition, "offset", timestamp,
          json_extract_string(decode(key), '$.busstopId') AS stop_group,
          json_extract_string(decode(key), '$.busstopNr') AS pole,
@@ -391,7 +391,7 @@ deps AS (
   FROM tt
 )"""
 
-DEPARTURES_AT_STOP_SQL = f"""WITH {_TIMETABLE}
+DEPARTURES_AT_STOP_SQL = f"""WITH {TIMETABLE_SQL_CTES}
 SELECT pole, line, brigade, variant, max(direction) AS direction, time,
        CASE WHEN regexp_full_match(time, '[0-9]{{1,3}}:[0-5][0-9]:[0-5][0-9]') THEN
          TIMESTAMP '{SERVICE_DAY} 00:00:00'
@@ -400,7 +400,7 @@ SELECT pole, line, brigade, variant, max(direction) AS direction, time,
 FROM deps WHERE stop_group = '9000'
 GROUP BY pole, line, brigade, variant, time"""
 
-DECODE_TIMETABLE_SQL = f"""WITH {_TIMETABLE}
+DECODE_TIMETABLE_SQL = f"""WITH {TIMETABLE_SQL_CTES}
 SELECT partition, "offset", timestamp, pos, stop_group, pole, line, brigade, direction, variant, time, extra FROM deps"""
 
 DECODE_STOPS_SQL = f"""WITH {_ALL_STOP_RECS}, {_q.stop_entries('all_stop_recs', 'se')}

@@ -22,7 +22,8 @@ from transitlake.operators.nearest import nearest_on_line
 from transitlake.operators.percentiles import holds_rank, ranked_counts
 from transitlake.operators.series import previous_in_series
 from transitlake.operators.snapshots import catalog_records_at
-from transitlake.plans.catalog import last_entry_per_stop
+from transitlake.plans import sql_fragments as _q
+from transitlake.plans.catalog import TIMETABLE_SQL_CTES, last_entry_per_stop
 from transitlake.functions.text import as_double
 from transitlake.sources import decode, feeds, workspace
 
@@ -202,8 +203,6 @@ def timetable_coverage_job(spark: SparkSession, tables: str) -> DataFrame:
 
 # Reference SQL (DuckDB) of the queries above, with their default parameters.
 
-from transitlake.plans import sql_fragments as _q  # noqa: E402
-from transitlake.plans.catalog import _TIMETABLE  # noqa: E402
 
 
 def _day_records(topic: str, name: str) -> str:
@@ -222,7 +221,7 @@ _PASSAGE_CTES = f"""WITH {_q.LOCATION},
 {_day_records('stops', 'stop_recs')},
 {_q.route_rows('route_recs', 'route_rows')},
 {_q.stop_entries('stop_recs', 'stop_rows')},
-{_TIMETABLE},
+{TIMETABLE_SQL_CTES},
 last_stop AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY zespol, slupek
@@ -314,7 +313,7 @@ LEFT JOIN (SELECT line, stop_group, pole, avg(headway_s) AS mean_headway_s,
                   max(CASE WHEN idx = CAST(floor(0.5 * g) AS BIGINT) THEN headway_s END) AS p50_headway_s
            FROM ranked GROUP BY ALL) m USING (line, stop_group, pole)"""
 
-TIMETABLE_COVERAGE_SQL = f"""WITH {_q.LOCATION}, {_TIMETABLE},
+TIMETABLE_COVERAGE_SQL = f"""WITH {_q.LOCATION}, {TIMETABLE_SQL_CTES},
 seen AS (
   SELECT Lines AS line, Brigade AS brigade, count(DISTINCT VehicleNumber) AS vehicles FROM loc_rows
   WHERE Lines IS NOT NULL AND Brigade IS NOT NULL AND VehicleNumber IS NOT NULL

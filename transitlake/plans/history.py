@@ -23,6 +23,7 @@ from transitlake.functions.geo import haversine_m
 from transitlake.operators.percentiles import holds_rank, rank_percentiles, ranked_counts
 from transitlake.operators.series import previous_in_series
 from transitlake.sources import decode, feeds, workspace
+from transitlake.plans import sql_fragments as _q
 
 POSITION_COLS = feeds.POSITION_FIELDS
 DEFAULT_AS_OF = "2025-03-03 08:00:00"
@@ -296,7 +297,6 @@ def latest_position_per_vehicle_job(spark: SparkSession, tables: str, as_of="202
 
 # Reference SQL (DuckDB) of the queries above, with their default parameters.
 
-from transitlake.plans import sql_fragments as _q  # noqa: E402
 
 _REPORTS = f"""WITH {_q.POSITIONS},
 reps AS (SELECT * FROM pos_rows WHERE vehicle IS NOT NULL AND event_time IS NOT NULL)"""

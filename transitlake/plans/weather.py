@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from transitlake.functions.times import ntz, parse_minute_digits, seconds_between
 from transitlake.sources import feeds
+from transitlake.plans import sql_fragments as _q
 
 DEFAULT_DAY = "2025-03-03"
 DEFAULT_MINUTE = "2025-03-03 12:00:00"
@@ -162,7 +163,6 @@ def wind_vector_view_job(spark: SparkSession, tables: str, t=DEFAULT_MINUTE, day
 
 # Reference SQL (DuckDB) of the queries above, with their default parameters.
 
-from transitlake.plans import sql_fragments as _q  # noqa: E402
 
 _DAY = f"DATE '{DEFAULT_DAY}'"
 _PICK = "rpad(substr(CAST(processingTime AS VARCHAR), 1, 14), 14, '0'), processingTime"
