@@ -65,39 +65,51 @@ def latest_valid_records(
 def _search_back(location_records: DataFrame, as_of, min_records: int, tz: str) -> DataFrame:
     """Latest valid record per partition at ``as_of``, looking back in growing windows.
 
-    One narrow scan gives every partition's first record time; each window
-    then sizes only the records of the partitions still without a valid one.
-    The collected rows are one per Kafka partition.
+    The first action returns, together, every partition's first record time
+    (a narrow scan of the record keys and times) and the latest valid record
+    of each partition within the first window; later windows size only the
+    records of partitions still without a valid one. Every collected result
+    holds one row per Kafka partition.
     """
     spark = location_records.sparkSession
     upto = _in_window(location_records, as_of, None, tz)
-    first_seen = {
-        (r["topic"], r["partition"]): r["first_us"]
-        for r in upto.groupBy("topic", "partition").agg(F.unix_micros(F.min("timestamp")).alias("first_us")).collect()
-    }
-    chosen = []
-    pending = dict(first_seen)
-    lookback = float(FIRST_LOOKBACK_S)
     local_as_of = to_py_local(as_of)
-    while pending:
+    lookback = float(FIRST_LOOKBACK_S)
+    cols = ["topic", "partition", "first_us", "offset", "ts_us", "records"]
+
+    def latest_in(window: DataFrame) -> DataFrame:
+        sizes = decode.record_sizes(window).where(F.col("records") >= F.lit(min_records))
+        return _latest_per_partition(sizes).select(
+            "topic", "partition", F.lit(None).cast("long").alias("first_us"), "offset",
+            F.unix_micros("timestamp").alias("ts_us"), "records",
+        )
+
+    first = upto.groupBy("topic", "partition").agg(F.unix_micros(F.min("timestamp")).alias("first_us")).select(
+        "topic", "partition", "first_us", F.lit(None).cast("long").alias("offset"),
+        F.lit(None).cast("long").alias("ts_us"), F.lit(None).cast("int").alias("records"),
+    )
+    since = local_as_of - _dt.timedelta(seconds=lookback)
+    rows = first.unionByName(latest_in(_in_window(upto, None, since, tz))).select(*cols).collect()
+    pending = {(r["topic"], r["partition"]): r["first_us"] for r in rows if r["first_us"] is not None}
+    chosen = []
+    while True:
+        for r in rows:
+            if r["offset"] is not None and (r["topic"], r["partition"]) in pending:
+                chosen.append((r["topic"], r["partition"], r["offset"], r["ts_us"], r["records"]))
+                pending.pop((r["topic"], r["partition"]))
+        bound = _epoch_us(since, tz)
+        pending = {k: t for k, t in pending.items() if t < bound}
+        if not pending:
+            break
+        lookback *= LOOKBACK_GROWTH
         since = local_as_of - _dt.timedelta(seconds=lookback)
         which = None
         for topic, partition in pending:
             one = (F.col("topic") == F.lit(topic)) & (F.col("partition") == F.lit(partition))
             which = one if which is None else which | one
-        recent = _in_window(upto, None, since, tz).where(which)
-        sizes = decode.record_sizes(recent).where(F.col("records") >= F.lit(min_records))
-        latest = _latest_per_partition(sizes).select(
-            "topic", "partition", "offset", F.unix_micros("timestamp").alias("ts_us"), "records"
-        )
-        for r in latest.collect():
-            chosen.append(tuple(r))
-            pending.pop((r["topic"], r["partition"]), None)
-        bound = _epoch_us(since, tz)
-        pending = {k: t for k, t in pending.items() if t < bound}
-        lookback *= LOOKBACK_GROWTH
-    rows = spark.createDataFrame(chosen, "topic string, partition int, offset bigint, ts_us bigint, records int")
-    return rows.select("topic", "partition", "offset", F.timestamp_micros("ts_us").alias("timestamp"), "records")
+        rows = latest_in(_in_window(upto, None, since, tz).where(which)).collect()
+    found = spark.createDataFrame(chosen, "topic string, partition int, offset bigint, ts_us bigint, records int")
+    return found.select("topic", "partition", "offset", F.timestamp_micros("ts_us").alias("timestamp"), "records")
 
 
 def _epoch_us(value, tz: str) -> int:
