@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from transitlake.functions.times import FEED_TZ, add_seconds, clock_seconds, seconds_between, service_day_start
 from transitlake.operators.nearest import nearest_on_line
 from transitlake.operators.percentiles import holds_rank, ranked_counts
-from transitlake.operators.series import previous_in_series
+from transitlake.operators.series import latest_marked_before, previous_in_series
 from transitlake.operators.snapshots import catalog_records_at
 from transitlake.plans import sql_fragments as _q
 from transitlake.plans.catalog import TIMETABLE_SQL_CTES, last_entry_per_stop
@@ -54,8 +54,12 @@ def line_stops_on_day(catalog_records: DataFrame, service_day: str, tz: str = FE
     )
 
 
-def passages(positions: DataFrame, line_stops: DataFrame, radius_m: float = 150) -> DataFrame:
-    """First report of every maximal run of a vehicle's positions at one stop."""
+def _stop_runs(positions: DataFrame, line_stops: DataFrame, radius_m: float) -> DataFrame:
+    """Every position with its nearest stop (``stop``, NULL when none) and ``starts`` = it opens a run.
+
+    A run is a maximal sequence of one vehicle's time-ordered positions at one
+    stop; a position at another stop or at none ends it.
+    """
     tagged = nearest_on_line(
         positions, line_stops,
         point_line="Lines", point_lat="Lat", point_lon="Lon",
@@ -72,9 +76,13 @@ def passages(positions: DataFrame, line_stops: DataFrame, radius_m: float = 150)
     with_prev = previous_in_series(
         tagged, ["VehicleNumber"], "_ord", ["stop"], F.date_trunc("hour", "event_time"), out="prev"
     )
-    starts = with_prev.where(
-        F.col("stop").isNotNull() & (F.col("prev").isNull() | ~F.col("prev.stop").eqNullSafe(F.col("stop")))
-    )
+    opens = F.col("stop").isNotNull() & (F.col("prev").isNull() | ~F.col("prev.stop").eqNullSafe(F.col("stop")))
+    return with_prev.withColumn("starts", opens).drop("prev")
+
+
+def passages(positions: DataFrame, line_stops: DataFrame, radius_m: float = 150) -> DataFrame:
+    """First report of every maximal run of a vehicle's positions at one stop."""
+    starts = _stop_runs(positions, line_stops, radius_m).where(F.col("starts"))
     return starts.select(
         "VehicleNumber", F.col("Lines").alias("line"), F.col("Brigade").alias("brigade"),
         F.col("stop.near_zespol").alias("stop_group"), F.col("stop.near_slupek").alias("pole"),
@@ -82,6 +90,32 @@ def passages(positions: DataFrame, line_stops: DataFrame, radius_m: float = 150)
     )
 
 
+def dwell_times(location_records: DataFrame, catalog_records: DataFrame, radius_m: float = 150,
+                service_day: str = SERVICE_DAY, tz: str = FEED_TZ) -> DataFrame:
+    """How long vehicles stand at stops: first and last report of every passage run.
+
+    Each position of a run finds its run's first report (the latest run start
+    at or before it, carried across hourly buckets), then the runs are
+    aggregated: arrival, departure, reports and dwell in seconds.
+    """
+    runs = _stop_runs(complete_positions(location_records), line_stops_on_day(catalog_records, service_day, tz), radius_m)
+    opened = latest_marked_before(runs, ["VehicleNumber"], "_ord", "starts", "event_time",
+                                  F.date_trunc("hour", "event_time"), out="opened")
+    at_stop = opened.where(F.col("stop").isNotNull()).withColumn(
+        "arrival", F.when(F.col("starts"), F.col("event_time")).otherwise(F.col("opened"))
+    )
+    per_run = at_stop.groupBy("VehicleNumber", "arrival").agg(
+        F.min_by(F.struct("Lines", "Brigade", "stop"), F.col("_ord")).alias("first"),
+        F.max("event_time").alias("departure"),
+        F.count(F.lit(1)).alias("reports"),
+    )
+    return per_run.select(
+        "VehicleNumber", F.col("first.Lines").alias("line"), F.col("first.Brigade").alias("brigade"),
+        F.col("first.stop.near_zespol").alias("stop_group"), F.col("first.stop.near_slupek").alias("pole"),
+        "arrival", "departure", "reports", seconds_between("arrival", "departure").alias("dwell_s"),
+    )
+
+
 def departures(catalog_records: DataFrame, service_day: str = SERVICE_DAY) -> DataFrame:
     """Scheduled departures (line, brigade, stop_group, pole, scheduled) of the timetable records."""
     deps = decode.decode_timetable(feeds.topic_records(catalog_records, feeds.TIMETABLE_TOPIC))
@@ -197,6 +231,10 @@ def stop_headways_job(spark: SparkSession, tables: str, radius_m: float = 150) -
     return stop_headways(feeds.location_feed(spark, tables), feeds.catalog_feed(spark, tables), radius_m)
 
 
+def dwell_times_job(spark: SparkSession, tables: str, radius_m: float = 150) -> DataFrame:
+    return dwell_times(feeds.location_feed(spark, tables), feeds.catalog_feed(spark, tables), radius_m)
+
+
 def timetable_coverage_job(spark: SparkSession, tables: str) -> DataFrame:
     return timetable_coverage(feeds.location_feed(spark, tables), feeds.catalog_feed(spark, tables))
 
@@ -263,6 +301,24 @@ passages AS (
   FROM ordered WHERE zespol IS NOT NULL AND (k = 1 OR prev_stop IS DISTINCT FROM (zespol, slupek))
 )"""
 
+DWELL_TIMES_SQL = f"""{_PASSAGE_CTES},
+numbered AS (
+  SELECT *, sum(CASE WHEN zespol IS NOT NULL AND (k = 1 OR prev_stop IS DISTINCT FROM (zespol, slupek)) THEN 1 ELSE 0 END)
+              OVER (PARTITION BY VehicleNumber ORDER BY event_time, Lat, Lon, Lines, Brigade, Time) AS run
+  FROM ordered
+),
+runs AS (
+  SELECT VehicleNumber, run, min(event_time) AS arrival, max(event_time) AS departure, count(*) AS reports,
+         arg_min(Lines, (event_time, Lat, Lon, Lines, Brigade, Time)) AS line,
+         arg_min(Brigade, (event_time, Lat, Lon, Lines, Brigade, Time)) AS brigade,
+         arg_min(zespol, (event_time, Lat, Lon, Lines, Brigade, Time)) AS stop_group,
+         arg_min(slupek, (event_time, Lat, Lon, Lines, Brigade, Time)) AS pole
+  FROM numbered WHERE zespol IS NOT NULL GROUP BY VehicleNumber, run
+)
+SELECT VehicleNumber, line, brigade, stop_group, pole, arrival, departure, reports,
+       epoch(departure) - epoch(arrival) AS dwell_s
+FROM runs"""
+
 DELAY_ESTIMATE_SQL = f"""{_PASSAGE_CTES},
 sched AS (
   SELECT DISTINCT line, brigade, stop_group, pole,
