@@ -20,6 +20,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_root
 from transitlake.plans import history, live, quality, storage
 from transitlake.streaming import jobs as streaming
 
@@ -93,14 +94,14 @@ def _same_log(got: dict, want: dict) -> None:
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_feed_change_log_matches_a_walk_of_every_series(spark, folder):
-    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    path = os.path.join(data_root(), folder)
     want = change_log_by_hand(_records(path))
     _same_log(_log_rows(quality.feed_change_log_job(spark, path)), want)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_stream_change_detection_equals_the_batch_log(spark, folder):
-    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    path = os.path.join(data_root(), folder)
     want = change_log_by_hand(_records(path))
     _same_log(_log_rows(streaming.stream_change_detection_job(spark, path)), want)
 
@@ -130,7 +131,7 @@ def test_snapshot_change_frequency_summarises_the_log(spark, tables):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_approximate_age_percentiles_stay_within_the_rank_error(spark, folder):
-    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    path = os.path.join(data_root(), folder)
     ages = quality.position_ages_job(spark, path).join(
         quality.valid_snapshots_job(spark, path).select("partition", "offset", "timestamp"), ["partition", "offset"]
     ).select(
@@ -153,7 +154,7 @@ def test_approximate_age_percentiles_stay_within_the_rank_error(spark, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_streamed_fleet_count_is_within_its_error(spark, folder):
-    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    path = os.path.join(data_root(), folder)
     rows = quality.decode_positions_job(spark, path).select(
         F.trim("VehicleNumber").alias("v"), "event_time"
     ).where(F.col("event_time").isNotNull() & F.col("v").isNotNull()).collect()
