@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.functions.times import ntz, parse_minute_digits, seconds_between
+from transitlake.functions.times import ntz, parse_minute_digits
 from transitlake.sources import feeds
 from transitlake.plans import sql_fragments as _q
 
