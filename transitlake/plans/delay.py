@@ -116,6 +116,22 @@ def dwell_times(location_records: DataFrame, catalog_records: DataFrame, radius_
     )
 
 
+def stop_dwell_summary(dwells: DataFrame) -> DataFrame:
+    """Dwell per line, stop and hour of arrival: runs, median and 90th rank percentile, longest.
+
+    One table of (group, dwell) counts with running sums gives every figure.
+    """
+    group = ["line", "stop_group", "pole", "hour"]
+    rows = dwells.withColumn("hour", F.date_trunc("hour", "arrival").cast("timestamp_ntz"))
+    ranged = ranked_counts(rows, "dwell_s", group)
+    return ranged.groupBy(*group).agg(
+        F.max("n").alias("runs"),
+        F.max(F.when(holds_rank(50), F.col("dwell_s"))).alias("p50_dwell_s"),
+        F.max(F.when(holds_rank(90), F.col("dwell_s"))).alias("p90_dwell_s"),
+        F.max("dwell_s").alias("max_dwell_s"),
+    )
+
+
 def departures(catalog_records: DataFrame, service_day: str = SERVICE_DAY) -> DataFrame:
     """Scheduled departures (line, brigade, stop_group, pole, scheduled) of the timetable records."""
     deps = decode.decode_timetable(feeds.topic_records(catalog_records, feeds.TIMETABLE_TOPIC))
@@ -235,6 +251,10 @@ def dwell_times_job(spark: SparkSession, tables: str, radius_m: float = 150) ->
     return dwell_times(feeds.location_feed(spark, tables), feeds.catalog_feed(spark, tables), radius_m)
 
 
+def stop_dwell_summary_job(spark: SparkSession, tables: str) -> DataFrame:
+    return stop_dwell_summary(dwell_times_job(spark, tables))
+
+
 def timetable_coverage_job(spark: SparkSession, tables: str) -> DataFrame:
     return timetable_coverage(feeds.location_feed(spark, tables), feeds.catalog_feed(spark, tables))
 
@@ -385,3 +405,17 @@ planned AS (
 SELECT coalesce(s.line, p.line) AS line, coalesce(s.brigade, p.brigade) AS brigade,
        coalesce(s.vehicles, 0) AS vehicles, coalesce(p.departures, 0) AS departures
 FROM seen s FULL OUTER JOIN planned p ON s.line = p.line AND s.brigade = p.brigade"""
+
+STOP_DWELL_SUMMARY_SQL = f"""WITH dwells AS ({DWELL_TIMES_SQL}),
+ranked AS (
+  SELECT line, stop_group, pole, date_trunc('hour', arrival) AS hour, dwell_s,
+         row_number() OVER (PARTITION BY line, stop_group, pole, date_trunc('hour', arrival) ORDER BY dwell_s) - 1
+           AS idx,
+         count(*) OVER (PARTITION BY line, stop_group, pole, date_trunc('hour', arrival)) AS n
+  FROM dwells
+)
+SELECT line, stop_group, pole, hour, count(*) AS runs,
+       max(CASE WHEN idx = CAST(floor(0.5 * n) AS BIGINT) THEN dwell_s END) AS p50_dwell_s,
+       max(CASE WHEN idx = CAST(floor(0.9 * n) AS BIGINT) THEN dwell_s END) AS p90_dwell_s,
+       max(dwell_s) AS max_dwell_s
+FROM ranked GROUP BY line, stop_group, pole, hour"""
