@@ -14,14 +14,17 @@ import datetime as dt
 import json
 import math
 import os
+import tempfile
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from compare import spark_rows
 from conftest import data_root
 from transitlake.plans import history, live, quality, storage
+from transitlake.sources import feeds
 from transitlake.streaming import jobs as streaming
 
 FOLDERS = ["sf0.01", "odd"]
@@ -248,3 +251,30 @@ def spark_rows_utc(df):
     """Rows with instants as UTC epoch microseconds, so the session zone does not show in them."""
     cols = [F.unix_micros(F.col(c)).alias(c) if t == "timestamp" else F.col(c) for c, t in df.dtypes]
     return [tuple(r) for r in df.select(*cols).collect()]
+
+
+def test_landing_merge_changes_nothing_on_rerun_and_adds_new_offsets(spark, tables):
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/landing"
+    loc = feeds.read_feed(spark, tables, "location_feed")
+    cat = feeds.catalog_feed(spark, tables)
+    first = sorted(map(repr, spark_rows(storage.landing_dedup(spark, [loc, cat], landing))))
+    # The same input again, and a part of it, add nothing.
+    again = storage.landing_dedup(spark, [cat, loc.where(F.col("partition") == 0), loc], landing)
+    assert sorted(map(repr, spark_rows(again))) == first
+    # A record with an offset not seen before is added once (made up for the test).
+    new = loc.where(F.col("partition") == 0).orderBy(F.col("offset").desc()).limit(1).withColumn(
+        "offset", F.col("offset") + 1_000_000)
+    grown = storage.landing_dedup(spark, [new, new], landing)
+    assert grown.count() == len(first) + 1
+
+
+def test_stop_upsert_changes_nothing_on_rerun(spark, tables):
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/stops"
+    recs = feeds.catalog_feed(spark, tables)
+    cols = ["zespol", "slupek", "nazwa_zespolu", "szer_geo", "dlug_geo", "updated"]
+    first = sorted(map(repr, spark_rows(storage.upsert_stop_table(spark, table, recs).select(*cols))))
+    again = storage.upsert_stop_table(spark, table, recs).select(*cols)
+    assert sorted(map(repr, spark_rows(again))) == first
+    one_record = recs.where(F.col("topic") == "stops").orderBy("timestamp", "partition", "offset").limit(1)
+    part = storage.upsert_stop_table(spark, table, one_record).select(*cols)
+    assert sorted(map(repr, spark_rows(part))) == first

@@ -280,7 +280,7 @@ def vehicle_update_interval_job(spark: SparkSession, tables: str) -> DataFrame:
     return vehicle_update_interval(feeds.position_log(spark, tables))
 
 
-def position_history_profile_job(spark: SparkSession, tables: str, show: bool = False) -> DataFrame:
+def position_history_profile_job(spark: SparkSession, tables: str, show: bool = True) -> DataFrame:
     positions = feeds.position_log(spark, tables)
     if show:
         show_history_profile(positions)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.functions.times import ntz, parse_minute_digits
-from transitlake.sources import feeds
+from transitlake.sources import feeds, workspace
 from transitlake.plans import sql_fragments as _q
 
 DEFAULT_DAY = "2025-03-03"
@@ -134,7 +134,12 @@ def weather_clean_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def weather_temperature_series_job(spark: SparkSession, tables: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return weather_temperature_series(feeds.weather_log(spark, tables), day)
+    """The temperature chart of ``day``: its points and hourly ticks written for a renderer; the points read back."""
+    out = workspace.new_output_dir(spark, f"temperature_chart/{day}")
+    points, ticks = temperature_chart(feeds.weather_log(spark, tables), day)
+    points.write.mode("errorifexists").parquet(f"{out}/points")
+    ticks.write.mode("errorifexists").parquet(f"{out}/ticks")
+    return spark.read.parquet(f"{out}/points")
 
 
 def weather_hour_ticks_job(spark: SparkSession, tables: str, day: str = DEFAULT_DAY) -> DataFrame:
