@@ -29,6 +29,7 @@ from transitlake.sources import decode, feeds, workspace
 
 SERVICE_DAY = "2025-03-05"
 LATE_AFTER_S = 180
+EARLY_BEFORE_S = 60
 
 
 def complete_positions(location_records: DataFrame) -> DataFrame:
@@ -184,6 +185,22 @@ def line_delay_summary(delays: DataFrame) -> DataFrame:
     )
 
 
+def line_punctuality_by_hour(delays: DataFrame) -> DataFrame:
+    """Punctuality per line and hour of the scheduled time.
+
+    Matched passages, mean delay, and the shares later than three minutes and
+    earlier than one minute (the usual punctuality bands).
+    """
+    late = F.col("delay_s") > F.lit(float(LATE_AFTER_S))
+    early = F.col("delay_s") < F.lit(-float(EARLY_BEFORE_S))
+    return delays.groupBy("line", F.date_trunc("hour", "scheduled").cast("timestamp_ntz").alias("hour")).agg(
+        F.count(F.lit(1)).alias("passages"),
+        F.avg("delay_s").alias("mean_delay_s"),
+        F.avg(late.cast("double")).alias("late_share"),
+        F.avg(early.cast("double")).alias("early_share"),
+    )
+
+
 def stop_headways(location_records: DataFrame, catalog_records: DataFrame, radius_m: float = 150,
                   service_day: str = SERVICE_DAY, tz: str = FEED_TZ) -> DataFrame:
     """Spacing of a line's passages at each of its stops: how regular the service is, and where vehicles bunch.
@@ -243,6 +260,10 @@ def line_delay_summary_job(spark: SparkSession, tables: str) -> DataFrame:
     return line_delay_summary(delay_estimate_job(spark, tables))
 
 
+def line_punctuality_by_hour_job(spark: SparkSession, tables: str) -> DataFrame:
+    return line_punctuality_by_hour(delay_estimate_job(spark, tables))
+
+
 def stop_headways_job(spark: SparkSession, tables: str, radius_m: float = 150) -> DataFrame:
     return stop_headways(feeds.location_feed(spark, tables), feeds.catalog_feed(spark, tables), radius_m)
 
@@ -419,3 +440,9 @@ SELECT line, stop_group, pole, hour, count(*) AS runs,
        max(CASE WHEN idx = CAST(floor(0.9 * n) AS BIGINT) THEN dwell_s END) AS p90_dwell_s,
        max(dwell_s) AS max_dwell_s
 FROM ranked GROUP BY line, stop_group, pole, hour"""
+
+LINE_PUNCTUALITY_BY_HOUR_SQL = f"""WITH delays AS ({DELAY_ESTIMATE_SQL})
+SELECT line, date_trunc('hour', scheduled) AS hour, count(*) AS passages, avg(delay_s) AS mean_delay_s,
+       avg(CASE WHEN delay_s > {LATE_AFTER_S} THEN 1.0 ELSE 0.0 END) AS late_share,
+       avg(CASE WHEN delay_s < -{EARLY_BEFORE_S} THEN 1.0 ELSE 0.0 END) AS early_share
+FROM delays GROUP BY 1, 2"""
