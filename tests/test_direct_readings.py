@@ -278,3 +278,22 @@ def test_stop_upsert_changes_nothing_on_rerun(spark, tables):
     one_record = recs.where(F.col("topic") == "stops").orderBy("timestamp", "partition", "offset").limit(1)
     part = storage.upsert_stop_table(spark, table, one_record).select(*cols)
     assert sorted(map(repr, spark_rows(part))) == first
+
+
+def test_paths_beyond_the_broadcast_limits_give_the_same_rows(spark, odd_tables):
+    from transitlake.operators.nearest import nearest_on_line
+    from transitlake.plans import delay
+
+    recs = feeds.read_feed(spark, odd_tables, "location_feed")
+    broadcast = spark_rows(feeds.unique_records(recs).select("topic", "partition", "offset", "value"))
+    keyed = spark_rows(feeds.unique_records(recs, max_broadcast=0).select("topic", "partition", "offset", "value"))
+    assert sorted(map(repr, broadcast)) == sorted(map(repr, keyed))
+    assert len(broadcast) == recs.dropDuplicates(["topic", "partition", "offset"]).count()
+
+    points = delay.complete_positions(feeds.location_feed(spark, odd_tables))
+    stops = delay.line_stops_on_day(feeds.catalog_feed(spark, odd_tables), delay.SERVICE_DAY)
+    kw = dict(point_line="Lines", point_lat="Lat", point_lon="Lon", cand_line="line", cand_lat="lat",
+              cand_lon="lon", key_cols=["zespol", "slupek"], radius_m=150)
+    small = spark_rows(nearest_on_line(points, stops, **kw))
+    large = spark_rows(nearest_on_line(points, stops, max_broadcast=0, **kw))
+    assert sorted(map(repr, small)) == sorted(map(repr, large)) and small
