@@ -3,7 +3,7 @@
 Every document gets a random but repeatable key, the hash of its id. Within a
 source the documents are ordered by key; the mix takes whole passes over the
 source and then the first documents in this order up to the exact rest of its
-budget. The place of the cut is found with prefix sums over 65,536 equal key
+budget. The place of the cut is found with prefix sums over 4,096 equal key
 ranges, and over the single documents of the one range that holds it, so no
 task sorts a whole source and a source of any size needs no special care. The
 result of the search is one row per source, which is joined to the documents.
@@ -66,7 +66,7 @@ def source_cuts(sized: DataFrame, weights=WEIGHTS, share: float = SHARE, most: f
     key ``cut_key`` at which it ends with ``cut_rest`` words left for the
     ``cut_size`` words of the document there.
     """
-    keyed = sized.select("source", "size", _key().alias("key")).withColumn("range", F.shiftright("key", 48))
+    keyed = sized.select("source", "size", _key().alias("key")).withColumn("range", F.shiftright("key", 52))
     ranges = stored(keyed.groupBy("source", "range").agg(F.sum("size").alias("words")), "mix-ranges")
     targets = source_targets(ranges.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most)
     budget = F.round("target").cast("long")
