@@ -112,10 +112,10 @@ def exact_copies(docs: DataFrame, text: str = "text", **options) -> DataFrame:
 
 def without_copies(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with one row of every group of identical texts, the one with the largest doc_id; all columns stay."""
-    kept = exact_copies(docs, text).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
-    sha = F.sha2(F.coalesce(docs[text], F.lit("")), 256)
-    rows = docs.withColumn("_sha", sha).join(kept.withColumnRenamed("_id", "_kept"), "_sha")
-    return rows.where(F.col("doc_id").eqNullSafe(F.col("_kept"))).dropDuplicates(["_sha"]).select(*docs.columns)
+    same = lambda sha: [F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id"), sha.alias("_sha")]
+    kept = exact_copies(docs, text).where("kept").select(*same(F.col("text_sha256")))
+    rows = docs.select("*", *same(F.sha2(F.coalesce(F.col(text), F.lit("")), 256)))
+    return rows.join(kept, ["_id", "_sha"], "left_semi").dropDuplicates(["_id", "_sha"]).select(*docs.columns)
 
 
 def exact_dedup_job(spark: SparkSession, tables: str) -> DataFrame:
