@@ -13,17 +13,19 @@ The join works on sets of word n-grams ("shingles"):
    whose bound reaches the threshold are opened and compared exactly.
 4. Linked entries are joined into components.
 
-Large families are compared in tiles of ``TILE`` by ``TILE`` entries, each a
-task of its own, so no task holds a whole family; a tile returns one row per
+Large families are compared in tiles of about ``TILE`` by ``TILE`` entries, or
+fewer if they are long, each a group of its own, so no task holds a whole family; a tile returns one row per
 entry, never its pairs.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,8 +37,9 @@ from transitlake.llm.words import mix, sequence_hashes, word_hashes
 MISS = 1e-9
 ROWS = 6
 TILE = 1024
+TILE_TOKENS = 500_000
 GROUP = 32
-TOKEN_BLOCK = 8192
+TOKEN_BLOCK = 4096
 BATCH_BYTES = 4 << 20
 
 
@@ -78,7 +81,7 @@ def band_keys(sets: list[np.ndarray], bands: int) -> np.ndarray:
 def _batches(texts: pa.Array) -> list[pa.Array]:
     """Slices of about ``BATCH_BYTES`` each."""
     out, begin, size = [], 0, 0
-    for end, n in enumerate(pa.compute.binary_length(texts).to_pylist(), 1):
+    for end, n in enumerate(pc.binary_length(texts).to_pylist(), 1):
         size += n or 0
         if size >= BATCH_BYTES or end == len(texts):
             out.append(texts.slice(begin, end - begin))
@@ -171,9 +174,27 @@ def _least_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         label = new
 
 
+MEMBER = "component long, parts int, part int, set_id long, copies long, tokens binary"
+MEMBER_NAMES = ["component", "parts", "part", "set_id", "copies", "tokens"]
 LINKED = "a long, b long, n_links long"
 
 
+def _with_tokens(words: int):
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The shingle set as bytes in place of the text; rows whose text is not that of their set are left out."""
+        for whole in batches:
+            at = 0
+            for texts in _batches(whole["text"]):
+                rows, at = whole.slice(at, len(texts)), at + len(texts)
+                sets = shingle_sets(texts, words)
+                own = [len(s) > 0 and set_id(s) == wanted for s, wanted in zip(sets, rows["set_id"].to_pylist())]
+                tokens = pa.array([s.tobytes() for s in sets], pa.binary())
+                columns = [rows[name] for name in rows.schema.names if name != "text"]
+                yield pa.RecordBatch.from_arrays([*columns, tokens], MEMBER_NAMES).filter(pa.array(own, pa.bool_()))
+
+    return replace
+
+
 def _tile_links(percent: int):
     def compare(table: pa.Table) -> pa.Table:
         """One row per entry of a tile: an entry it is connected with, and the number of documents it is linked to."""
@@ -212,7 +233,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, text: str
     rows = docs.select("doc_id", set_sketch(text, words, percent).alias("own")).select("doc_id", "own.*")
     rows = stored(rows, "shingle-sketches")
     entries = rows.where("n_shingles > 0").groupBy("set_id").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id"), F.min_by("bands", "doc_id").alias("bands")
+        F.count(F.lit(1)).alias("copies"), F.max("n_shingles").alias("size"), F.min("doc_id").alias("first_id"), F.min_by("bands", "doc_id").alias("bands")
     )
     entries = stored(entries, "shingle-entries")
 
@@ -221,21 +242,15 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, text: str
     near = keys.join(shared.drop("most"), "key").select(F.col("set_id").alias("a"), F.col("least").alias("b"))
     families = connected(near, "shingle-families")
 
-    parts = families.groupBy("component").agg(F.expr(f"(count(*) - 1) div {TILE} + 1").cast("int").alias("parts"))
-    families = families.join(parts, "component").select(
-        F.col("id").alias("set_id"), "component", "parts", F.expr("cast(pmod(xxhash64(id), parts) as int)").alias("part")
-    )
-    members = stored(families.join(entries.drop("bands"), "set_id"), "shingle-members")
-
-    @F.arrow_udf(T.StructType([T.StructField("set_id", T.LongType()), T.StructField("tokens", T.BinaryType())]))
-    def tokens(texts: pa.Array) -> pa.Array:
-        sets = [s for batch in _batches(texts) for s in shingle_sets(batch, words)]
-        ids = pa.array([set_id(s) if len(s) else None for s in sets], pa.int64())
-        return pa.StructArray.from_arrays([ids, pa.array([s.tobytes() for s in sets], pa.binary())], ["set_id", "tokens"])
+    families = families.withColumnRenamed("id", "set_id").join(entries.drop("bands"), "set_id")
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / TILE, F.sum("size") / TILE_TOKENS)).cast("int")
+    parts = families.groupBy("component").agg(parts.alias("parts"))
+    part = F.expr("cast(pmod(xxhash64(set_id), parts) as int)").alias("part")
+    members = stored(families.join(parts, "component").select("*", part), "shingle-members")
 
     texts = docs.select("doc_id", F.col(text).alias("text"))
-    chosen = members.join(texts, F.col("first_id") == F.col("doc_id")).withColumn("found", tokens("text"))
-    chosen = chosen.where("found.set_id = set_id").select("component", "parts", "part", "set_id", "copies", "found.tokens")
+    chosen = members.join(texts, F.col("first_id") == F.col("doc_id"))
+    chosen = chosen.select("component", "parts", "part", "set_id", "copies", "text").mapInArrow(_with_tokens(words), MEMBER)
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
     tiles = chosen.select("*", other).select(
         "component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "set_id", "copies", "tokens"
