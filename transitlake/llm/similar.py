@@ -249,7 +249,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, text: str
     members = stored(families.join(parts, "component").select("*", part), "shingle-members")
 
     texts = docs.select("doc_id", F.col(text).alias("text"))
-    chosen = members.join(texts, F.col("first_id") == F.col("doc_id"))
+    chosen = members.join(texts.hint("merge"), F.col("first_id") == F.col("doc_id"))
     chosen = chosen.select("component", "parts", "part", "set_id", "copies", "text").mapInArrow(_with_tokens(words), MEMBER)
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
     tiles = chosen.select("*", other).select(
@@ -274,7 +274,7 @@ def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, text
     """``docs`` with one document of every group of similar ones, that with the smallest doc_id; all columns stay."""
     groups = similar_groups(docs, words, percent, text)
     dropped = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def similar_documents_job(spark: SparkSession, tables: str, words: int = 3, percent: int = 90) -> DataFrame:
