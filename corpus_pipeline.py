@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.llm import bpe, exact_dedup, language, mixing, similar
-from transitlake.llm.store import stored
+from transitlake.llm.store import in_short_batches, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -21,6 +21,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
     A missing ``lang`` is filled with the language found.
     """
+    in_short_batches(spark)
     model = language.fit_languages(docs)
     found = docs.withColumn("_found", language.language_of("text", model)["lang_pred"])
     found = found.where((F.col("_found") != language.UNKNOWN) | (F.lit(not model.languages) & F.col("text").rlike(r"\p{L}")))
@@ -35,6 +36,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one of every group of documents that share four fifths of their five-word sequences."""
+    in_short_batches(spark)
     return similar.without_near_copies(docs, words=5, percent=80)
 
 
@@ -45,6 +47,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Add the token ids of every text and their number."""
+    in_short_batches(spark)
     return bpe.encode_documents(docs, bpe.read_ranks())
 
 

@@ -24,12 +24,14 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlake.llm.store import in_short_batches
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 NO_RANK = np.int32(2**31 - 1)
 BLOCK_CHARS = 1 << 20
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 300_000
 LONG_PIECE = 256
 
 
@@ -236,6 +238,7 @@ def token_round_trip_job(spark: SparkSession, tables: str, tokenizer_dir: str |
 
     Equal digests of the text and of the decoded bytes show that no text is damaged.
     """
+    in_short_batches(spark)
     ranks = read_ranks(tokenizer_dir)
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     encoded = encode_documents(docs, ranks).select("doc_id", "n_tokens", "token_ids")

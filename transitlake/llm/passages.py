@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from transitlake.llm.store import stored
+from transitlake.llm.store import in_short_batches, stored
 from transitlake.llm.words import sequence_hashes, word_hashes
 
 LENGTH = 13
@@ -292,5 +292,6 @@ def without_repeated_passages(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def passage_dedup_job(spark: SparkSession, tables: str) -> DataFrame:
     """Remove from all ``documents`` the passages of 13 words or more that an earlier document has; digest of the rest."""
+    in_short_batches(spark)
     found = without_repeated_passages(spark.read.parquet(f"{tables}/documents.parquet"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

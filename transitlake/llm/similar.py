@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transitlake.llm.components import connected
-from transitlake.llm.store import stored
+from transitlake.llm.store import in_short_batches, stored
 from transitlake.llm.words import mix, sequence_hashes, word_hashes
 
 MISS = 1e-9
@@ -279,4 +279,5 @@ def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, text
 
 def similar_documents_job(spark: SparkSession, tables: str, words: int = 3, percent: int = 90) -> DataFrame:
     """Groups of near-identical documents in the whole ``documents`` table, by shingles of three words."""
+    in_short_batches(spark)
     return similar_groups(spark.read.parquet(f"{tables}/documents.parquet"), words, percent)

@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from transitlake.sources.workspace import new_output_dir
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def in_short_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand rows to Python ``rows`` at a time in this session, if it has a larger setting.
+
+    Spark's default of 10,000 rows suits numbers; as many whole texts at once
+    take several copies of some 30 MB in the executor and in its Python workers.
+    """
+    if not 0 < int(spark.conf.get(BATCH_ROWS)) <= rows:
+        spark.conf.set(BATCH_ROWS, str(rows))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet in a new shared folder and read back.
 
