@@ -282,3 +282,23 @@ def test_reading_files_by_name_pattern(spark, tmp_path):
     # Only the files of one day are listed and read.
     got = feeds.read_matching(spark, str(tmp_path), "*-20250303*").collect()
     assert [r["processingTime"] for r in got] == [202503031200]
+
+
+def test_line_names_of_any_length_sort_by_value(spark):
+    names = ["1" + "0" * 64, "9" * 64, "07", "7", "10", "N1", "5\n"]
+    rows = spark.createDataFrame([(n,) for n in names], "line string")
+    got = [r["line"] for r in rows.orderBy(*natural_order_keys("line")).collect()]
+    assert got == ["07", "7", "10", "9" * 64, "1" + "0" * 64, "5\n", "N1"]
+
+
+def test_report_time_with_a_line_break_is_rejected(spark):
+    rows = spark.createDataFrame([("2025-03-05 12:00:00\n",), ("2025-03-05 12:00:00",)], "t string")
+    assert [r[0] is None for r in rows.select(parse_report_time("t")).collect()] == [True, False]
+
+
+def test_readings_equal_in_time_are_chosen_by_value(spark):
+    rows = [(20250305120000, 3.0, 2.0, 90.0, 1.0), (20250305120000, 1.0, 5.0, 10.0, 1.0)]
+    names = "processingTime long, temperature double, wind_speed double, wind_angle double, cloud_cover double"
+    for order in (rows, rows[::-1]):
+        found = weather.weather_at_time(spark.createDataFrame(order, names), "2025-03-05 12:00:00").first()
+        assert found["temperature"] == 1.0

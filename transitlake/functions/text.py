@@ -18,20 +18,23 @@ def trimmed(c) -> Column:
 
 def is_digits(c) -> Column:
     """True for a non-empty name made only of ASCII digits."""
-    return _col(c).rlike("^[0-9]+$")
+    return _col(c).rlike(r"^[0-9]+\z")
 
 
 def natural_order_keys(c) -> list[Column]:
     """Sort keys: all-digit names first by numeric value, then the rest by code point.
 
-    Digit names compare by value through a decimal of up to 38 digits, then by
-    text, so ``07`` and ``7`` are ordered by code point among themselves.
+    Digit names of any length compare by value: without leading zeros, first by
+    length and then by text. ``07`` and ``7`` are ordered by code point among
+    themselves.
     """
     c = _col(c)
     digits = is_digits(c)
+    value = F.when(digits, F.regexp_replace(c, "^0+", ""))
     return [
         F.when(digits, F.lit(0)).otherwise(F.lit(1)),
-        F.when(digits, F.lpad(c, 64, "0")),
+        F.length(value),
+        value,
         c,
     ]
 

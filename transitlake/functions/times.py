@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 FEED_TZ = "Europe/Warsaw"
 
 REPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-_REPORT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_REPORT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _NTZ_EPOCH = "1970-01-01 00:00:00"
 
 
@@ -115,4 +115,4 @@ def clock_seconds(c) -> Column:
         + F.element_at(parts, 2).try_cast("int") * 60
         + F.element_at(parts, 3).try_cast("int")
     )
-    return F.when(c.rlike(r"^[0-9]{1,3}:[0-5][0-9]:[0-5][0-9]$"), secs)
+    return F.when(c.rlike(r"^[0-9]{1,3}:[0-5][0-9]:[0-5][0-9]\z"), secs)

@@ -61,8 +61,12 @@ def rank_percentiles(df: DataFrame, value: str, qs, by: list[str] = ()) -> DataF
 
 
 def approx_percentiles(df: DataFrame, value: str, qs, by: list[str], accuracy: int = 10000) -> DataFrame:
-    """``percentile_approx`` per group (rank error about 1/accuracy of n), exact n; long form."""
-    fractions = F.array(*[F.lit(float(q) / 100.0) for q in qs])
+    """``percentile_approx`` per group (rank error about 1/accuracy of n), exact n; long form.
+
+    The function returns the value below the asked rank where q percent of n is
+    a whole number, so the share is raised by a billionth.
+    """
+    fractions = F.array(*[F.lit(min(1.0, float(q) / 100.0 + 1e-9)) for q in qs])
     agg = df.where(F.col(value).isNotNull()).groupBy(*by).agg(
         F.percentile_approx(value, fractions, accuracy).alias("_v"), F.count(F.lit(1)).alias("n")
     )

@@ -92,9 +92,10 @@ def wind_speed_scaled(weather: DataFrame) -> DataFrame:
 
 
 def _pick_order():
-    """Order among readings of one minute: smallest 14-digit time text, then smallest processingTime."""
+    """Order among readings of one minute: smallest 14-digit time text, processingTime, then smallest values."""
     text = F.col("processingTime").cast("string")
-    return F.struct(F.rpad(F.substring(text, 1, 14), 14, "0").alias("t14"), F.col("processingTime").alias("pt"))
+    values = ("processingTime", "temperature", "wind_speed", "wind_angle")
+    return F.struct(F.rpad(F.substring(text, 1, 14), 14, "0").alias("t14"), *values)
 
 
 def weather_at_time(weather: DataFrame, t) -> DataFrame:
