@@ -97,20 +97,21 @@ def dwell_times(location_records: DataFrame, catalog_records: DataFrame, radius_
 
     Each position of a run finds its run's first report (the latest run start
     at or before it, carried across hourly buckets), then the runs are
-    aggregated: arrival, departure, reports and dwell in seconds.
+    aggregated: arrival, departure, reports and dwell in seconds. Runs that
+    begin on another day than ``service_day`` are left out.
     """
     runs = _stop_runs(complete_positions(location_records), line_stops_on_day(catalog_records, service_day, tz), radius_m)
-    opened = latest_marked_before(runs, ["VehicleNumber"], "_ord", "starts", "event_time",
+    opened = latest_marked_before(runs, ["VehicleNumber"], "_ord", "starts", "_ord",
                                   F.date_trunc("hour", "event_time"), out="opened")
     at_stop = opened.where(F.col("stop").isNotNull()).withColumn(
-        "arrival", F.when(F.col("starts"), F.col("event_time")).otherwise(F.col("opened"))
+        "run", F.when(F.col("starts"), F.col("_ord")).otherwise(F.col("opened"))
     )
-    per_run = at_stop.groupBy("VehicleNumber", "arrival").agg(
+    per_run = at_stop.groupBy("VehicleNumber", "run").agg(
         F.min_by(F.struct("Lines", "Brigade", "stop"), F.col("_ord")).alias("first"),
         F.max("event_time").alias("departure"),
         F.count(F.lit(1)).alias("reports"),
-    )
-    return per_run.select(
+    ).withColumn("arrival", F.col("run.event_time"))
+    return per_run.where(F.to_date("arrival") == F.lit(service_day).cast("date")).select(
         "VehicleNumber", F.col("first.Lines").alias("line"), F.col("first.Brigade").alias("brigade"),
         F.col("first.stop.near_zespol").alias("stop_group"), F.col("first.stop.near_slupek").alias("pole"),
         "arrival", "departure", "reports", seconds_between("arrival", "departure").alias("dwell_s"),
@@ -211,6 +212,7 @@ def stop_headways(location_records: DataFrame, catalog_records: DataFrame, radiu
     passage. The window sees one stop of one line on one day.
     """
     runs = passages(complete_positions(location_records), line_stops_on_day(catalog_records, service_day, tz), radius_m)
+    runs = runs.where(F.to_date("actual") == F.lit(service_day).cast("date"))
     stop = ["line", "stop_group", "pole"]
     order = Window.partitionBy(*stop).orderBy("actual", "VehicleNumber")
     gaps = runs.withColumn("headway_s", seconds_between(F.lag("actual").over(order), F.col("actual")))
@@ -358,7 +360,7 @@ runs AS (
 )
 SELECT VehicleNumber, line, brigade, stop_group, pole, arrival, departure, reports,
        epoch(departure) - epoch(arrival) AS dwell_s
-FROM runs"""
+FROM runs WHERE CAST(arrival AS DATE) = DATE '{SERVICE_DAY}'"""
 
 DELAY_ESTIMATE_SQL = f"""{_PASSAGE_CTES},
 sched AS (
@@ -396,7 +398,7 @@ gaps AS (
   SELECT line, stop_group, pole,
          epoch(actual) - epoch(lag(actual) OVER (PARTITION BY line, stop_group, pole ORDER BY actual, VehicleNumber))
            AS headway_s
-  FROM passages
+  FROM passages WHERE CAST(actual AS DATE) = DATE '{SERVICE_DAY}'
 ),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY line, stop_group, pole ORDER BY headway_s) - 1 AS idx,

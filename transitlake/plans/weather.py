@@ -4,7 +4,7 @@ time ``yyyyMMddHHmm[ss[SSS]]``. Times are cut to the minute (first 12 digits).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions.times import ntz, parse_minute_digits
@@ -38,6 +38,16 @@ def weather_temperature_series(weather: DataFrame, day: str = DEFAULT_DAY) -> Da
     return _on_day(readings(weather), day).select("time", "temperature")
 
 
+def weather_time_options(weather: DataFrame, day: str = DEFAULT_DAY) -> DataFrame:
+    """Entries of a time selector: place, ``HH:mm`` label and time of every reading of one day, repeats included."""
+    order = Window.orderBy("time")  # the readings of one day
+    return _on_day(readings(weather), day).select(
+        (F.row_number().over(order) - 1).cast("long").alias("position"),
+        F.substring(F.col("time").cast("string"), 12, 5).alias("label"),
+        "time",
+    )
+
+
 def weather_hour_ticks(weather: DataFrame, day: str = DEFAULT_DAY) -> DataFrame:
     """Whole hours from the first reading's hour to one past the last reading's hour, both included."""
     extent = _on_day(readings(weather), day).agg(
@@ -147,6 +157,10 @@ def weather_hour_ticks_job(spark: SparkSession, tables: str, day: str = DEFAULT_
     return weather_hour_ticks(feeds.weather_log(spark, tables), day)
 
 
+def weather_time_options_job(spark: SparkSession, tables: str, day: str = DEFAULT_DAY) -> DataFrame:
+    return weather_time_options(feeds.weather_log(spark, tables), day)
+
+
 def wind_vectors_job(spark: SparkSession, tables: str) -> DataFrame:
     return wind_vectors(feeds.weather_log(spark, tables))
 
@@ -171,7 +185,7 @@ def wind_vector_view_job(spark: SparkSession, tables: str, t=DEFAULT_MINUTE, day
 
 
 _DAY = f"DATE '{DEFAULT_DAY}'"
-_PICK = "rpad(substr(CAST(processingTime AS VARCHAR), 1, 14), 14, '0'), processingTime"
+_PICK = "rpad(substr(CAST(processingTime AS VARCHAR), 1, 14), 14, '0'), processingTime, temperature NULLS FIRST, wind_speed NULLS FIRST, wind_angle NULLS FIRST"
 _UV = "wind_speed * cos(radians(wind_angle)) AS u, wind_speed * sin(radians(wind_angle)) AS v"
 
 WEATHER_CLEAN_SQL = f"""WITH {_q.WEATHER}
@@ -180,6 +194,10 @@ SELECT processingTime, time, temperature, wind_speed, wind_angle FROM readings""
 WEATHER_TEMPERATURE_SERIES_SQL = f"""WITH {_q.WEATHER}
 SELECT time, temperature FROM readings WHERE CAST(time AS DATE) = {_DAY}"""
 
+WEATHER_TIME_OPTIONS_SQL = f"""WITH {_q.WEATHER}
+SELECT row_number() OVER (ORDER BY time) - 1 AS position, strftime(time, '%H:%M') AS label, time
+FROM readings WHERE CAST(time AS DATE) = {_DAY}"""
+
 WEATHER_HOUR_TICKS_SQL = f"""WITH {_q.WEATHER},
 ext AS (SELECT date_trunc('hour', min(time)) AS a, date_trunc('hour', max(time)) AS b
         FROM readings WHERE CAST(time AS DATE) = {_DAY})
