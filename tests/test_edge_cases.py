@@ -10,11 +10,14 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from transitlake.functions.text import natural_order_keys
-from transitlake.functions.times import clock_seconds, parse_minute_digits, parse_report_time
+from transitlake.functions.times import clock_seconds, hour_start, minute_text, parse_minute_digits, parse_report_time, seconds_between
+from transitlake.operators.nearest import nearest_on_line
 from transitlake.operators.percentiles import rank_percentiles
-from transitlake.plans import live, quality, weather
+from transitlake.operators.series import previous_in_series
+from transitlake.plans import history, live, quality, weather
 from transitlake.sources import decode, feeds
 
 UTC = dt.timezone.utc
@@ -302,3 +305,46 @@ def test_readings_equal_in_time_are_chosen_by_value(spark):
     for order in (rows, rows[::-1]):
         found = weather.weather_at_time(spark.createDataFrame(order, names), "2025-03-05 12:00:00").first()
         assert found["temperature"] == 1.0
+
+
+def test_times_do_not_pass_through_the_session_zone(spark):
+    """02:30 does not exist in New York on the day its clocks change; report times there are another zone's."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.sql("select timestamp_ntz'2025-03-09 02:30:00.5' a, timestamp_ntz'2025-03-09 03:00:00' b").select(
+            seconds_between("a", "b").alias("gap"), hour_start("a").cast("string").alias("hour"),
+            history.window_start("a", 15).cast("string").alias("window"), minute_text("a").alias("label"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert tuple(row) == (1799.5, "2025-03-09 02:00:00", "2025-03-09 02:30:00", "2025-03-09 02:30")
+
+
+@pytest.mark.parametrize("lat", [0.0, -52.2, 80.0, 89.99])
+def test_every_stop_within_the_radius_is_found_at_any_latitude(spark, lat):
+    east = math.degrees(149 / 6371000 / math.cos(math.radians(lat)))
+    stops = spark.createDataFrame([("1", "s", lat, 21.0)], "line string, stop string, slat double, slon double")
+    points = [("1", lat, 21.0 + side * east * i / 20) for i in range(21) for side in (-1, 1)]
+    found = nearest_on_line(
+        spark.createDataFrame(points, "line string, lat double, lon double"), stops, point_line="line", point_lat="lat",
+        point_lon="lon", cand_line="line", cand_lat="slat", cand_lon="slon", key_cols=["stop"], radius_m=150,
+    )
+    assert found.count() == len(points)
+
+
+def test_series_scan_exchanges_its_rows_once(spark):
+    """Null keys are a series of their own; the carry from earlier buckets joins without another shuffle of the rows."""
+    rows = spark.createDataFrame([(k, i) for k in ("a", None) for i in range(9)], "k string, i long")
+    found = previous_in_series(rows, ["k"], "i", ["i"], F.floor(F.col("i") / 3))
+    assert {(r["k"], r["i"]): r["prev"] and r["prev"]["i"] for r in found.collect()} == {
+        (k, i): i - 1 if i else None for k in ("a", None) for i in range(9)
+    }
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = previous_in_series(rows, ["k"], "i", ["i"], F.floor(F.col("i") / 3))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # One for the rows; three for the small table of buckets: by bucket, by series, and back.
+    assert plan.count("Exchange hashpartitioning") == 4, plan

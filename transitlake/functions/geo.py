@@ -19,16 +19,24 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def cell_size_deg(radius_m: float, max_abs_lat: float = 70.0) -> tuple[float, float]:
-    """Latitude / longitude steps of a grid whose cells are at least ``radius_m`` wide.
+def cell_height_deg(radius_m: float) -> float:
+    """Height in degrees of grid rows that are at least ``radius_m`` high."""
+    return math.degrees(radius_m / EARTH_RADIUS_M) * 1.0001
 
-    With cells this size every point within ``radius_m`` of a position lies in
-    the position's cell or one of its eight neighbours.
-    """
-    dlat = math.degrees(radius_m / EARTH_RADIUS_M) * 1.0001
-    dlon = dlat / math.cos(math.radians(max_abs_lat))
-    return dlat, dlon
+
+def grid_row(lat: Column, radius_m: float) -> Column:
+    return F.floor(lat / F.lit(cell_height_deg(radius_m))).cast("long")
 
 
-def cell_of(lat: Column, lon: Column, dlat: float, dlon: float) -> tuple[Column, Column]:
-    return F.floor(lat / F.lit(dlat)).cast("long"), F.floor(lon / F.lit(dlon)).cast("long")
+def grid_cell(row: Column, lon: Column, radius_m: float) -> Column:
+    """The cell of ``lon`` in grid row ``row``.
+
+    Cells of a row are wide enough that two places at most ``radius_m`` apart,
+    one in the row and one in it or next to it, lie in the same or in adjacent
+    cells. They get wider towards the poles, so this holds at every latitude.
+    """
+    height = F.lit(cell_height_deg(radius_m))
+    farthest = F.least(F.lit(90.0), F.greatest(F.abs(row - 1), F.abs(row + 2)) * height)
+    narrow = math.sin(radius_m / EARTH_RADIUS_M / 2) / F.greatest(F.cos(F.radians(farthest)), F.lit(1e-12))
+    width = F.degrees(2 * F.asin(F.least(F.lit(1.0), narrow))) * F.lit(1.0001)
+    return F.floor(lon / width).cast("long")

@@ -87,8 +87,32 @@ def local_wall(ts, tz: str = FEED_TZ) -> Column:
 
 
 def seconds_between(start, end) -> Column:
-    """``end - start`` in seconds as DOUBLE; both TIMESTAMP_NTZ (or both TIMESTAMP)."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(1_000_000.0)
+    """``end - start`` in seconds as DOUBLE; both TIMESTAMP_NTZ.
+
+    The difference is taken as an interval: ``timestamp_diff`` would cast both
+    times through the session zone and lose or add an hour at clock changes.
+    """
+    return (_col(end) - _col(start)).cast("interval second").cast("decimal(20,6)").cast("double")
+
+
+def instant_seconds_between(start, end) -> Column:
+    """``end - start`` in seconds as DOUBLE; both TIMESTAMP instants."""
+    return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))) / F.lit(1_000_000.0)
+
+
+def day_start(ts) -> Column:
+    """Midnight of a TIMESTAMP_NTZ's day."""
+    return F.to_date(_col(ts)).cast("timestamp_ntz")
+
+
+def hour_start(ts) -> Column:
+    """A TIMESTAMP_NTZ truncated to the hour (``date_trunc`` would pass through the session zone)."""
+    return day_start(ts) + F.make_dt_interval(F.lit(0), F.hour(_col(ts)))
+
+
+def minute_text(ts) -> Column:
+    """A TIMESTAMP_NTZ as ``yyyy-MM-dd HH:mm``."""
+    return F.substring(_col(ts).cast("string"), 1, 16)
 
 
 def add_seconds(ts, seconds) -> Column:

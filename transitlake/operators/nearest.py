@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.functions.geo import cell_of, cell_size_deg, haversine_m
+from transitlake.functions.geo import grid_cell, grid_row, haversine_m
 
 # Largest number of index entries (stop listings) broadcast to the positions.
 MAX_BROADCAST_ENTRIES = 1_000_000
@@ -89,20 +89,17 @@ def nearest_on_line(
         index = _sized(index, cands.count(), max_broadcast)
         joined = pts.join(index, pts[point_line] == index["_line"], how)
     else:
-        dlat, dlon = cell_size_deg(radius_m)
-        clat, clon = cell_of(F.col(cand_lat).cast("double"), F.col(cand_lon).cast("double"), dlat, dlon)
+        row = grid_row(F.col(cand_lat).cast("double"), radius_m)
         offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
         spread = cands.select(
-            F.col(cand_line).alias("_line"), clat.alias("_clat"), clon.alias("_clon"), cstruct.alias("_c")
-        ).select(
-            "_line", F.explode(F.transform(offsets, lambda o: F.col("_clat") + o)).alias("_cy"), "_clon", "_c"
-        ).select(
-            "_line", "_cy", F.explode(F.transform(offsets, lambda o: F.col("_clon") + o)).alias("_cx"), "_c"
+            F.col(cand_line).alias("_line"), F.explode(F.transform(offsets, lambda o: row + o)).alias("_cy"), cstruct.alias("_c")
+        ).withColumn("_own", grid_cell(F.col("_cy"), F.col("_c._lon"), radius_m)).select(
+            "_line", "_cy", F.explode(F.transform(offsets, lambda o: F.col("_own") + o)).alias("_cx"), "_c"
         )
         index = spread.groupBy("_line", "_cy", "_cx").agg(F.collect_list("_c").alias("_cands"))
         index = _sized(index, 9 * cands.count(), max_broadcast)
-        plat_c, plon_c = cell_of(F.col(point_lat).cast("double"), F.col(point_lon).cast("double"), dlat, dlon)
-        pts = pts.withColumn("_py", plat_c).withColumn("_px", plon_c)
+        pts = pts.withColumn("_py", grid_row(F.col(point_lat).cast("double"), radius_m))
+        pts = pts.withColumn("_px", grid_cell(F.col("_py"), F.col(point_lon).cast("double"), radius_m))
         joined = pts.join(
             index,
             (pts[point_line] == index["_line"]) & (pts["_py"] == index["_cy"]) & (pts["_px"] == index["_cx"]),

@@ -11,39 +11,38 @@ task.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
+KEYS = ["_series", "_bucket"]
+
 
+def _keyed(df: DataFrame, series: list[str], bucket: Column) -> DataFrame:
+    """``df`` with the series columns as one struct and the bucket.
 
-def _join_carry(rows: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
-    c = carry.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *[x for x in carry.columns if x not in keys])
-    cond = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(c[f"_k_{k}"]) for k in keys])
-    joined = rows.join(c, cond, "left")
-    return joined.drop(*[f"_k_{k}" for k in keys])
+    Structs are never null and are equal if their fields are, nulls included,
+    so the carry joins on plain equality and reuses the window's partitioning.
+    """
+    return df.withColumn("_series", F.struct(*series)).withColumn("_bucket", bucket)
 
 
 def previous_in_series(
     df: DataFrame, series: list[str], order: str, values: list[str], bucket: Column, out: str = "prev"
 ) -> DataFrame:
     """Adds ``out`` = struct of ``values`` at the previous row of the series by ``order``
-    (NULL for the first row of a series). ``order`` must be unique within a series.
+    (NULL for the first row of a series). ``order`` must be unique within a series
+    and ``bucket`` never NULL.
     """
-    b = df.withColumn("_bucket", bucket)
-    keys = [*series, "_bucket"]
+    b = _keyed(df, series, bucket)
     vals = F.struct(*[F.col(v) for v in values])
-    inner = b.withColumn("_lag", F.lag(vals).over(Window.partitionBy(*keys).orderBy(order)))
-    last = b.groupBy(*keys).agg(F.max_by(vals, F.col(order)).alias("_last"))
+    inner = b.withColumn("_lag", F.lag(vals).over(Window.partitionBy(*KEYS).orderBy(order)))
+    last = b.groupBy(*KEYS).agg(F.max_by(vals, F.col(order)).alias("_last"))
     carry = last.select(
-        *keys, F.lag("_last").over(Window.partitionBy(*series).orderBy("_bucket")).alias("_carry")
+        *KEYS, F.lag("_last").over(Window.partitionBy("_series").orderBy("_bucket")).alias("_carry")
     )
-    joined = _join_carry(inner, carry, keys)
-    return joined.withColumn(out, F.coalesce("_lag", "_carry")).drop("_lag", "_carry", "_bucket")
+    joined = inner.join(carry, KEYS, "left")
+    return joined.withColumn(out, F.coalesce("_lag", "_carry")).drop("_lag", "_carry", *KEYS)
 
 
 def latest_marked_before(
@@ -52,13 +51,12 @@ def latest_marked_before(
     """Adds ``out`` = ``value`` at the latest row strictly before each row (by ``order``)
     whose boolean column ``mark`` is true; NULL when there is none.
     """
-    b = df.withColumn("_bucket", bucket)
-    keys = [*series, "_bucket"]
+    b = _keyed(df, series, bucket)
     marked = F.when(F.col(mark), F.struct(F.col(value).alias("v")))
-    before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*KEYS).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     inner = b.withColumn("_in", F.last(marked, ignorenulls=True).over(before))
-    summary = b.groupBy(*keys).agg(F.max_by(marked, F.when(F.col(mark), F.col(order))).alias("_last"))
-    earlier = Window.partitionBy(*series).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*keys, F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
-    joined = _join_carry(inner, carry, keys)
-    return joined.withColumn(out, F.coalesce("_in", "_carry").getField("v")).drop("_in", "_carry", "_bucket")
+    summary = b.groupBy(*KEYS).agg(F.max_by(marked, F.when(F.col(mark), F.col(order))).alias("_last"))
+    earlier = Window.partitionBy("_series").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*KEYS, F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
+    joined = inner.join(carry, KEYS, "left")
+    return joined.withColumn(out, F.coalesce("_in", "_carry").getField("v")).drop("_in", "_carry", *KEYS)

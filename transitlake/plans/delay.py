@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from transitlake.functions.times import FEED_TZ, add_seconds, clock_seconds, seconds_between, service_day_start
+from transitlake.functions.times import FEED_TZ, add_seconds, clock_seconds, hour_start, seconds_between, service_day_start
 from transitlake.operators.nearest import nearest_on_line
 from transitlake.operators.percentiles import holds_rank, ranked_counts
 from transitlake.operators.series import latest_marked_before, previous_in_series
@@ -75,7 +75,7 @@ def _stop_runs(positions: DataFrame, line_stops: DataFrame, radius_m: float) ->
     # The scan below reads its input twice; store it once instead of decoding and matching twice.
     tagged = workspace.materialize(tagged)
     with_prev = previous_in_series(
-        tagged, ["VehicleNumber"], "_ord", ["stop"], F.date_trunc("hour", "event_time"), out="prev"
+        tagged, ["VehicleNumber"], "_ord", ["stop"], hour_start("event_time"), out="prev"
     )
     opens = F.col("stop").isNotNull() & (F.col("prev").isNull() | ~F.col("prev.stop").eqNullSafe(F.col("stop")))
     return with_prev.withColumn("starts", opens).drop("prev")
@@ -102,7 +102,7 @@ def dwell_times(location_records: DataFrame, catalog_records: DataFrame, radius_
     """
     runs = _stop_runs(complete_positions(location_records), line_stops_on_day(catalog_records, service_day, tz), radius_m)
     opened = latest_marked_before(runs, ["VehicleNumber"], "_ord", "starts", "_ord",
-                                  F.date_trunc("hour", "event_time"), out="opened")
+                                  hour_start("event_time"), out="opened")
     at_stop = opened.where(F.col("stop").isNotNull()).withColumn(
         "run", F.when(F.col("starts"), F.col("_ord")).otherwise(F.col("opened"))
     )
@@ -124,7 +124,7 @@ def stop_dwell_summary(dwells: DataFrame) -> DataFrame:
     One table of (group, dwell) counts with running sums gives every figure.
     """
     group = ["line", "stop_group", "pole", "hour"]
-    rows = dwells.withColumn("hour", F.date_trunc("hour", "arrival").cast("timestamp_ntz"))
+    rows = dwells.withColumn("hour", hour_start("arrival"))
     ranged = ranked_counts(rows, "dwell_s", group)
     return ranged.groupBy(*group).agg(
         F.max("n").alias("runs"),
@@ -194,7 +194,7 @@ def line_punctuality_by_hour(delays: DataFrame) -> DataFrame:
     """
     late = F.col("delay_s") > F.lit(float(LATE_AFTER_S))
     early = F.col("delay_s") < F.lit(-float(EARLY_BEFORE_S))
-    return delays.groupBy("line", F.date_trunc("hour", "scheduled").cast("timestamp_ntz").alias("hour")).agg(
+    return delays.groupBy("line", hour_start("scheduled").alias("hour")).agg(
         F.count(F.lit(1)).alias("passages"),
         F.avg("delay_s").alias("mean_delay_s"),
         F.avg(late.cast("double")).alias("late_share"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from transitlake.functions.text import trimmed
 from transitlake.functions.times import (
-    FEED_TZ, add_seconds, instant_of_local, ntz, parse_report_time, report_time_text, seconds_between, to_py_local,
+    FEED_TZ, add_seconds, day_start, hour_start, instant_of_local, ntz, parse_report_time, report_time_text, seconds_between, to_py_local,
 )
 from transitlake.functions.geo import haversine_m
 from transitlake.operators.percentiles import holds_rank, rank_percentiles, ranked_counts
@@ -63,7 +63,7 @@ def _time_range_hint(positions: DataFrame, lower: str | None, upper: str | None)
 
 def window_start(event_time: str, width_min: int):
     """Start of the ``width_min`` window holding ``event_time``; windows are aligned to midnight."""
-    day = F.date_trunc("day", F.col(event_time)).cast("timestamp_ntz")
+    day = day_start(event_time)
     secs = seconds_between(day, F.col(event_time))
     width = float(width_min * 60)
     return add_seconds(day, F.floor(secs / F.lit(width)) * F.lit(width))
@@ -86,7 +86,7 @@ def fleet_over_time(positions: DataFrame, width_min: int = 15) -> DataFrame:
 def fleet_by_line_hourly(positions: DataFrame) -> DataFrame:
     """Distinct vehicles and reports per line and hour."""
     r = reports(positions).where(F.col("Lines").isNotNull()).select(
-        F.col("Lines").alias("line"), F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("hour"),
+        F.col("Lines").alias("line"), hour_start("event_time").alias("hour"),
         "VehicleNumber", "event_time",
     )
     distinct_reports = r.select("line", "hour", "VehicleNumber", "event_time").distinct()
@@ -216,7 +216,7 @@ def line_speed_hourly(positions: DataFrame, max_segment_s: float = MAX_SEGMENT_S
     segs = prev.where(
         F.col("Lines").isNotNull() & located & (dt > 0) & (dt <= F.lit(float(max_segment_s)))
     ).select(
-        F.col("Lines").alias("line"), F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("hour"),
+        F.col("Lines").alias("line"), hour_start("event_time").alias("hour"),
         (haversine_m(F.col("p.Lat").cast("double"), F.col("p.Lon").cast("double"),
                      F.col("Lat").cast("double"), F.col("Lon").cast("double")) / dt * F.lit(3.6)).alias("speed_kmh"),
     )

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from transitlake.functions.times import ntz, parse_minute_digits
+from transitlake.functions.times import hour_start, minute_text, ntz, parse_minute_digits
 from transitlake.sources import feeds, workspace
 from transitlake.plans import sql_fragments as _q
 
@@ -51,13 +51,13 @@ def weather_time_options(weather: DataFrame, day: str = DEFAULT_DAY) -> DataFram
 def weather_hour_ticks(weather: DataFrame, day: str = DEFAULT_DAY) -> DataFrame:
     """Whole hours from the first reading's hour to one past the last reading's hour, both included."""
     extent = _on_day(readings(weather), day).agg(
-        F.date_trunc("hour", F.min("time")).cast("timestamp_ntz").alias("a"),
-        F.date_trunc("hour", F.max("time")).cast("timestamp_ntz").alias("b"),
+        hour_start(F.min("time")).alias("a"),
+        hour_start(F.max("time")).alias("b"),
     ).where(F.col("a").isNotNull())
     ticks = extent.select(
         F.explode(F.sequence("a", F.col("b") + F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))).alias("tick")
     )
-    return ticks.select("tick", F.date_format("tick", "HH:mm").alias("label"))
+    return ticks.select("tick", F.substring(minute_text("tick"), 12, 5).alias("label"))
 
 
 def temperature_chart(weather: DataFrame, day: str = DEFAULT_DAY) -> tuple[DataFrame, DataFrame]:
@@ -134,7 +134,7 @@ def wind_vector_view(weather: DataFrame, t, day: str = DEFAULT_DAY) -> DataFrame
     rng = r.agg(F.min("wind_speed").alias("lo"), F.max("wind_speed").alias("hi"))
     joined = chosen.crossJoin(rng)  # one chosen row with one range row
     return joined.select(
-        "time", F.date_format("time", "yyyy-MM-dd HH:mm").alias("label"),
+        "time", minute_text("time").alias("label"),
         F.lit(CITY_POINT[0]).alias("latitude"), F.lit(CITY_POINT[1]).alias("longitude"),
         "wind_speed", *_components(joined), _scaled().alias("scaled"),
     )
