@@ -30,9 +30,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 NO_RANK = np.int32(2**31 - 1)
-BLOCK_CHARS = 1 << 20
-REMEMBERED_PIECES = 300_000
+BLOCK_CHARS = 1 << 19
+REMEMBERED_PIECES = 200_000
 LONG_PIECE = 256
+MATRIX_CELLS = 1 << 18
 
 
 class PairTable:
@@ -129,9 +130,9 @@ class BytePairCoder:
                 out[i] = self._merge_long(self.single[np.frombuffer(piece, np.uint8)]).astype("<u4").tobytes()
             else:
                 buckets.setdefault(len(piece).bit_length(), []).append(i)
-        for members in buckets.values():
-            for at in range(0, len(members), 1 << 14):
-                own = members[at : at + (1 << 14)]
+        for bits, members in buckets.items():
+            for at in range(0, len(members), MATRIX_CELLS >> bits):
+                own = members[at : at + (MATRIX_CELLS >> bits)]
                 for i, ids in zip(own, self._merge_matrix([pieces[i] for i in own])):
                     out[i] = ids
         return out
