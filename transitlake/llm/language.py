@@ -122,7 +122,11 @@ def identify(texts: list[str | None], model: LanguageModel) -> list[tuple[str, f
 
 
 def language_of(text: Column | str, model: LanguageModel) -> Column:
-    """Struct of ``lang_pred`` and ``score`` (0 to 1) for a text column."""
+    """Struct of ``lang_pred`` and ``score`` (0 to 1) for a text column.
+
+    It is declared nondeterministic, though it is not: otherwise Spark copies it
+    into a filter on the result and scores every text twice.
+    """
     fields = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
 
     @F.arrow_udf(T.StructType(fields))
@@ -132,7 +136,7 @@ def language_of(text: Column | str, model: LanguageModel) -> Column:
             [pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"]
         )
 
-    return predict(text)
+    return predict.asNondeterministic()(text)
 
 
 def language_id_job(spark: SparkSession, tables: str) -> DataFrame:
