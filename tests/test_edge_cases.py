@@ -294,6 +294,19 @@ def test_line_names_of_any_length_sort_by_value(spark):
     assert got == ["07", "7", "10", "9" * 64, "1" + "0" * 64, "5\n", "N1"]
 
 
+def test_only_whole_json_texts_are_decoded(spark):
+    """Damaged payloads made up for this test: text behind the JSON value, elements that are no objects, odd numbers."""
+    ok = '{"result":[{"Lon":21.5,"Lat":"NaN"}]}'
+    payloads = [ok, ok + " junk", ok + "] x", ok + ok, '{"result":[5,null,{"Lon":1}]}', '{"a":1,"a":2}', '{"result":[{"Lon":NaN}]}', ""]
+    feed = records(spark, payloads)
+    rows = {(r["offset"], r["pos"]): (r["Lon"], r["Lat"]) for r in decode.decode_positions(feed).collect()}
+    assert rows == {(0, 0): (21.5, None), (4, 0): (None, None), (4, 1): (None, None), (4, 2): (1.0, None)}
+    sizes = {r["offset"]: r["records"] for r in decode.record_sizes(feed).collect()}
+    assert sizes == {0: 1, 4: 3} | dict.fromkeys((1, 2, 3, 5, 6, 7))
+    reasons = {r["offset"]: r["reason"] for r in decode.rejected_envelopes(feed).collect()}
+    assert reasons == {5: "no_result_array"} | dict.fromkeys((1, 2, 3, 6, 7), "not_json")
+
+
 def test_report_time_with_a_line_break_is_rejected(spark):
     rows = spark.createDataFrame([("2025-03-05 12:00:00\n",), ("2025-03-05 12:00:00",)], "t string")
     assert [r[0] is None for r in rows.select(parse_report_time("t")).collect()] == [True, False]

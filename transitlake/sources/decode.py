@@ -15,14 +15,35 @@ from transitlake.sources import feeds
 from transitlake.sources.feeds import distinct_by_record, payload_text
 
 RECORD_COLS = ["topic", "partition", "offset", "timestamp"]
+# NaN and Infinity are no JSON numbers, quoted or not.
+STRICT_NUMBERS = {"allowNonNumericNumbers": "false"}
 
 
-def location_payload_schema(fields: list[str] | None = None) -> T.StructType:
-    """Location payload schema, narrowed to ``fields`` so the parser skips the rest."""
-    if fields is None:
-        return feeds.LOCATION_PAYLOAD
-    elem = T.StructType([f for f in feeds.POSITION_SCHEMA.fields if f.name in fields])
-    return T.StructType([T.StructField("result", T.ArrayType(elem))])
+def _only_result(text: Column, element: T.DataType) -> Column:
+    """``result`` of a text that is exactly one JSON object with elements of the given type, else NULL.
+
+    The parser stops after the first value of a text. Reading the text as an
+    array with an end mark behind it shows in the same pass whether anything
+    follows that value. The one-element array keeps the parse a single one.
+    """
+    item = T.StructType([T.StructField("result", T.ArrayType(element)), T.StructField("_end", T.BooleanType())])
+    read = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":true}]')), T.ArrayType(item), STRICT_NUMBERS)
+    complete = lambda r: (F.size(r) == 2) & F.get(r, F.lit(1)).getField("_end")
+    return F.get(F.transform(F.array(read), lambda r: F.when(complete(r), F.get(r, F.lit(0)).getField("result"))), F.lit(0))
+
+
+def location_result(value: Column | str = "value", fields: list[str] | None = None) -> Column:
+    """The ``result`` array of a location payload with the given position fields (all by default).
+
+    NULL unless the payload is one complete JSON object whose ``result`` is an
+    array. An element that is no object has only NULL fields; it makes the
+    typed parse fail as a whole, so such a payload is read element by element.
+    """
+    text = payload_text(value)
+    element = T.StructType([f for f in feeds.POSITION_SCHEMA.fields if fields is None or f.name in fields])
+    blank = F.from_json(F.lit("{}"), element)
+    one = lambda e: F.when(e.isNotNull(), F.coalesce(F.from_json(e, element, STRICT_NUMBERS), blank))
+    return F.coalesce(_only_result(text, element), F.transform(_only_result(text, T.StringType()), one))
 
 
 def parse_location(records: DataFrame, fields: list[str] | None = None, unique: bool = False) -> DataFrame:
@@ -32,10 +53,7 @@ def parse_location(records: DataFrame, fields: list[str] | None = None, unique:
     unless ``unique`` says the caller already holds one row per record (see
     :func:`transitlake.sources.feeds.unique_records`).
     """
-    parsed = records.select(
-        *RECORD_COLS,
-        F.from_json(payload_text("value"), location_payload_schema(fields)).getField("result").alias("result"),
-    )
+    parsed = records.select(*RECORD_COLS, location_result(fields=fields).alias("result"))
     return parsed if unique else distinct_by_record(parsed)
 
 
@@ -98,22 +116,21 @@ def record_sizes(location_records: DataFrame) -> DataFrame:
     ``records`` is NULL when the value is not JSON with an array ``result``;
     NULL elements count. The parser only counts elements, it builds no fields.
     """
-    result = F.from_json(payload_text("value"), feeds.LOCATION_SIZE_PAYLOAD).getField("result")
-    sized = location_records.select(
-        *RECORD_COLS, F.when(result.isNotNull(), F.size(result)).cast("int").alias("records")
-    )
+    sized = location_records.select(*RECORD_COLS, F.array_size(location_result(fields=[])).alias("records"))
     return distinct_by_record(sized)
 
 
 def rejection_reason(value: Column) -> Column:
     """Why a location value yields no positions: 'null', 'not_json', 'no_result_array' or NULL."""
     text = payload_text(value)
-    result = F.from_json(text, feeds.LOCATION_SIZE_PAYLOAD).getField("result")
+    # One value and nothing else: alone in brackets it is 1 element, with another behind it 2.
+    values = lambda end: F.json_array_length(F.concat(F.lit("["), text, F.lit(end)))
+    is_json = F.coalesce((values("]") == 1) & (values(",0]") == 2), F.lit(False))
     return (
         F.when(value.isNull(), F.lit("null"))
-        .when(result.isNotNull(), F.lit(None).cast("string"))
-        .when(F.try_parse_json(text).isNull(), F.lit("not_json"))
-        .otherwise(F.lit("no_result_array"))
+        .when(location_result(value, []).isNotNull(), F.lit(None).cast("string"))
+        .when(is_json, F.lit("no_result_array"))
+        .otherwise(F.lit("not_json"))
     )
 
 

@@ -48,11 +48,6 @@ POSITION_SCHEMA = T.StructType(
         T.StructField("Brigade", T.StringType()),
     ]
 )
-LOCATION_PAYLOAD = T.StructType([T.StructField("result", T.ArrayType(POSITION_SCHEMA))])
-
-# Only the element count of a location payload: the parser skips every field.
-LOCATION_SIZE_PAYLOAD = T.StructType([T.StructField("result", T.ArrayType(T.StructType([])))])
-
 KEY_VALUE = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
 STOPS_PAYLOAD = T.StructType(
     [T.StructField("result", T.ArrayType(T.StructType([T.StructField("values", T.ArrayType(KEY_VALUE))])))]
