@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions.text import trimmed
@@ -20,7 +20,7 @@ from transitlake.functions.times import (
     FEED_TZ, add_seconds, day_start, hour_start, instant_of_local, ntz, parse_report_time, report_time_text, seconds_between, to_py_local,
 )
 from transitlake.functions.geo import haversine_m
-from transitlake.operators.percentiles import holds_rank, rank_percentiles, ranked_counts
+from transitlake.operators.percentiles import holds_rank, rank_index, rank_percentiles, ranked_counts
 from transitlake.operators.series import previous_in_series
 from transitlake.sources import decode, feeds, workspace
 from transitlake.plans import sql_fragments as _q
@@ -206,6 +206,9 @@ def line_speed_hourly(positions: DataFrame, max_segment_s: float = MAX_SEGMENT_S
     apart; its speed is the great-circle distance over the time. Segments
     count for the line and hour of their later report: segments, mean and
     median speed (rank rule), and the share faster than ``fast_kmh``.
+
+    Speeds hardly repeat, so they are counted per band of 1 km/h first; only
+    the band that holds the median is sorted, never a line's whole hour.
     """
     reps = workspace.materialize(position_dedup(positions).select("VehicleNumber", "event_time", "Lines", "Lat", "Lon"))
     prev = previous_in_series(reps, ["VehicleNumber"], "event_time", ["event_time", "Lat", "Lon"],
@@ -220,13 +223,24 @@ def line_speed_hourly(positions: DataFrame, max_segment_s: float = MAX_SEGMENT_S
         (haversine_m(F.col("p.Lat").cast("double"), F.col("p.Lon").cast("double"),
                      F.col("Lat").cast("double"), F.col("Lon").cast("double")) / dt * F.lit(3.6)).alias("speed_kmh"),
     )
-    ranged = ranked_counts(segs, "speed_kmh", ["line", "hour"])
-    return ranged.groupBy("line", "hour").agg(
+    segs = workspace.materialize(segs.withColumn("band", F.floor("speed_kmh")))
+    group = ["line", "hour"]
+    bands = segs.groupBy(*group, "band").agg(
+        F.count(F.lit(1)).alias("_c"), F.sum("speed_kmh").alias("total"),
+        F.count_if(F.col("speed_kmh") > F.lit(float(fast_kmh))).alias("fast"),
+    )
+    whole = Window.partitionBy(*group)
+    bands = bands.withColumn("n", F.sum("_c").over(whole)).withColumn("_end", F.sum("_c").over(whole.orderBy("band")))
+    hours = bands.groupBy(*group).agg(
         F.max("n").alias("segments"),
-        (F.sum(F.col("speed_kmh") * F.col("_c")) / F.max("n")).alias("mean_speed_kmh"),
-        F.max(F.when(holds_rank(50), F.col("speed_kmh"))).alias("p50_speed_kmh"),
-        (F.sum(F.when(F.col("speed_kmh") > F.lit(float(fast_kmh)), F.col("_c")).otherwise(0)) / F.max("n"))
-        .alias("fast_share"),
+        (F.sum("total") / F.max("n")).alias("mean_speed_kmh"),
+        (F.sum("fast") / F.max("n")).alias("fast_share"),
+        F.max(F.when(holds_rank(50), F.col("band"))).alias("band"),
+        F.max(F.when(holds_rank(50), rank_index(50) - F.col("_end") + F.col("_c"))).alias("rank"),
+    )
+    middle = ranked_counts(segs.join(hours.select(*group, "band"), [*group, "band"]), "speed_kmh", group)
+    return hours.join(middle, group).where((F.col("rank") >= F.col("_end") - F.col("_c")) & (F.col("rank") < F.col("_end"))).select(
+        *group, "segments", "mean_speed_kmh", F.col("speed_kmh").alias("p50_speed_kmh"), "fast_share"
     )
 
 
