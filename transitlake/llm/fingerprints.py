@@ -1,26 +1,34 @@
-"""Document fingerprints from closed syncmers of words.
+"""Document fingerprints from closed syncmers of bytes.
 
-A window of ``WINDOW`` words is an anchor if the smallest hash of its word
-pairs lies at the window's first or last pair. Whether a window is chosen
-depends on its own words alone, so the same passage gives the same anchors in
-any document and at any place. A fingerprint lists the ``KEPT`` anchors with the
-smallest hashes, in the order of their places in the text, and two fingerprints
-are compared by the anchors they share.
+A window of ``WINDOW`` UTF-8 bytes is an anchor if the smallest hash of its
+parts of ``PART`` bytes is that of its first or its last part. Whether a window
+is chosen depends on its own bytes alone, so the same passage gives the same
+anchors in any document and at any place, in any script, with or without
+blanks. Of every ``REACH`` windows in a row at least one is an anchor.
+
+Before its first byte a text is taken to have padding that sorts first. The
+first ``REACH`` windows are then all anchors, and the shortest texts are
+compared in the same way as long ones.
+
+A fingerprint has every anchor with its place, in the order of the text, so it
+grows with the text. Two fingerprints are compared by all their anchors.
 
 Everything is built from Spark SQL functions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitlake.llm.store import stored
 
-WORD = r"[^\x20\x09-\x0D]+"
-WINDOW = 5
-SHORT = 10
-KEPT = 64
+PART = 8
+WINDOW = 23
+REACH = WINDOW - PART
+PADDING = b"\xff" * (WINDOW - 1)  # a byte that UTF-8 never has
 
 
 def _let(value: Column, body) -> Column:
@@ -28,52 +36,99 @@ def _let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def anchors(text: Column | str) -> Column:
-    """The anchors of a text as (hash, word number), ordered by hash, each hash once.
+def _smallest(part: Column, others: list[Column]) -> Column:
+    """Whether no other is smaller; nested so that the first smaller one ends the search."""
+    return reduce(lambda rest, other: (part <= other) & rest, others[-2::-1], part <= others[-1])
+
+
+def _chosen(parts: Column) -> Column:
+    """Numbers of the windows that are anchors, from the hashes of all parts."""
+
+    def as_first(part: Column, i: Column) -> Column:
+        return F.when(_smallest(part, [F.get(parts, i + j) for j in range(1, REACH + 1)]), i)
+
+    def as_last(part: Column, i: Column) -> Column:
+        return F.when(_smallest(part, [F.get(parts, i - j) for j in range(1, REACH + 1)]), i - REACH)
+
+    found = (F.array_compact(F.transform(parts, one)) for one in (as_first, as_last))
+    return F.sort_array(F.array_union(*found))
 
-    In a text of fewer than ``SHORT`` words every word is an anchor. A null text
-    or one without words has none.
+
+def _anchors(content: Column, start: Column) -> Column:
+    """The anchors of ``content``, whose first ``WINDOW`` - 1 bytes are padding or earlier text.
+
+    An anchor is a long with the hash of the window in its upper half and the
+    place of the window's last byte in its lower half. The first byte after the
+    padding or earlier text has the place ``start``.
     """
-    words = F.regexp_extract_all(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")), F.lit(WORD), F.lit(0))
+    padding_first = F.xxhash64(F.lit(PADDING[:PART])).bitwiseXOR(F.lit(-(2**63)))
 
-    def chosen(pairs: Column) -> Column:
-        def one(pair: Column, i: Column) -> Column:
-            second, third, last = (F.get(pairs, i + j) for j in (1, 2, 3))
-            edge = F.least(pair, last) <= F.least(second, third)
-            return F.when((i <= F.size(pairs) - WINDOW) & edge, F.struct(F.hash(pair, second, third, last).alias("hash"), i.alias("at")))
+    def found(content: Column) -> Column:
+        part = lambda at: F.xxhash64(F.substring(content, at, F.lit(PART))).bitwiseXOR(padding_first)
+        parts = F.transform(F.sequence(F.lit(1), F.octet_length(content) - (PART - 1)), part)
+        window = lambda i: F.hash(F.substring(content, i + 1, F.lit(WINDOW))).cast("long")
+        return F.transform(_let(parts, _chosen), lambda i: F.shiftleft(window(i), 32).bitwiseOR((i + start).cast("long")))
 
-        return F.array_compact(F.transform(pairs, one))
+    return F.when(F.octet_length(content) < WINDOW, F.array().cast("array<bigint>")).otherwise(_let(content, found))
 
-    pairs = lambda hashes: F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + 1)))
-    single = lambda hashes: F.transform(hashes, lambda h, i: F.struct(F.hash(h).alias("hash"), i.alias("at")))
-    found = _let(
-        F.transform(words, lambda w: F.xxhash64(w)),
-        lambda hashes: F.when(F.size(hashes) < SHORT, single(hashes)).otherwise(_let(pairs(hashes), chosen)),
-    )
-    return F.array_sort(found)
+
+def _padded(text: Column) -> Column:
+    return F.concat(F.lit(PADDING), text.cast("binary"))
+
+
+def _place(anchor: Column) -> Column:
+    return anchor.bitwiseAND(F.lit(0xFFFFFFFF))
 
 
 def fingerprint(text: Column | str) -> Column:
-    """The hashes of the kept anchors in text order; equal texts have equal fingerprints."""
-    first = _let(
-        anchors(text), lambda own: F.filter(own, lambda a, i: (i == 0) | (F.get(own, i - 1)["hash"] != a["hash"]))
-    )
-    in_order = F.array_sort(F.transform(F.slice(first, 1, KEPT), lambda a: F.struct(a["at"], a["hash"])))
-    return F.transform(in_order, lambda a: a["hash"])
+    """All anchors of a text with their places, in text order; a null or empty text has none."""
+    text = F.col(text) if isinstance(text, str) else text
+    return _anchors(_padded(F.coalesce(text, F.lit(""))), F.lit(0))
+
+
+def continued(own: Column | str, kept: Column | str, added: Column | str) -> Column:
+    """The fingerprint of ``kept`` followed by ``added``, given that of a text that begins with ``kept``."""
+    own, kept, added = (F.col(x) if isinstance(x, str) else x for x in (own, kept, added))
+    size = F.octet_length(kept)
+    joint = F.concat(F.substring(_padded(kept), size + 1, F.lit(WINDOW - 1)), added.cast("binary"))
+    return F.concat(F.filter(own, lambda a: _place(a) < size), _anchors(joint, size))
+
+
+def _steps(own: Column) -> Column:
+    """For every anchor one long: its hash, how many equal ones came before, and the bytes since the anchor before it.
+
+    The last four bits have the bytes, ``REACH`` at most. No two are the same.
+    """
+    gap = lambda a, i: _place(a) - F.coalesce(_place(F.get(own, i - 1)), F.lit(-1))
+    steps = F.sort_array(F.transform(own, lambda a, i: a - _place(a) + gap(a, i)))
+
+    def numbered(steps: Column) -> Column:
+        new = lambda s, i: F.when((i == 0) | (s != F.get(steps, i - 1)), i)
+        starts = F.array_compact(F.transform(steps, new))
+
+        def run(starts: Column) -> Column:
+            end = lambda j: F.coalesce(F.get(starts, j + 1), F.size(steps)) - 1
+            each = lambda first, j: F.transform(F.sequence(first, end(j)), lambda i: F.get(steps, i) + (i - first).cast("long") * 16)
+            return F.flatten(F.transform(starts, each))
+
+        return _let(starts, run)
+
+    return _let(steps, numbered)
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:
-    """Estimated share of anchors that two texts have in common, 0 to 1, from their fingerprints.
+    """Share of two texts that lies in passages of both, 0 to 1, from their fingerprints.
 
-    Among the smallest hashes of both together, those found in both estimate
-    the Jaccard index J of all anchors; the result is 2J / (1 + J). Two texts
-    without words are alike (1).
+    Anchors match one to one if they have the same hash and the same distance
+    from the anchor before them, wherever in the texts the passage stands. A
+    match counts for the bytes of that distance. Two empty texts are alike (1).
     """
     a, b = (F.col(x) if isinstance(x, str) else x for x in (a, b))
-    smallest = F.slice(F.array_sort(F.array_union(a, b)), 1, F.greatest(F.size(a), F.size(b), F.lit(1)))
-    both = F.size(F.array_intersect(F.array_intersect(smallest, a), b))
-    share = _let(both / F.size(smallest), lambda j: 2 * j / (1 + j))
-    return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).when((F.size(a) == 0) | (F.size(b) == 0), 0.0).otherwise(share)
+    size = lambda own: F.coalesce(_place(F.get(own, F.size(own) - 1)) + 1, F.lit(0))
+    common = F.aggregate(
+        F.array_intersect(_steps(a), _steps(b)), F.lit(0).cast("long"), lambda total, s: total + s.bitwiseAND(F.lit(15))
+    )
+    return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(2 * common / (size(a) + size(b)))
 
 
 def next_ids(ids: DataFrame) -> DataFrame:
@@ -93,7 +148,7 @@ def next_ids(ids: DataFrame) -> DataFrame:
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Fingerprints of every text and of an edited text, and how alike they are.
+    """Fingerprints of every text, of an edited text and of the next text.
 
     The edited text has its last quarter of characters replaced by the first
     ones of the next document, by doc_id. Null texts count as empty; rows
@@ -101,30 +156,35 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     code-point order stands for it as the next document.
     """
     docs = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    quarter = F.expr("max(char_length(text)) div 4").cast("int")
-    quarter = stored(docs.groupBy("doc_id").agg(quarter.alias("quarter")), "text-quarters")
-    follow = stored(next_ids(quarter), "next-ids")
-    wanted = follow.join(quarter, "doc_id").select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("for_id"), "quarter")
-    heads = docs.join(wanted, "doc_id").select("for_id", F.left("text", F.col("quarter")).alias("head"), fingerprint("text").alias("next"))
-    heads = heads.groupBy(F.col("for_id").alias("doc_id")).agg(F.max(F.struct("head", "next")).alias("after"))
-    rows = docs.join(heads, "doc_id")
-    kept = F.char_length("text") - F.expr("char_length(text) div 4").cast("int")
-    edited = F.concat(F.left("text", kept), F.left("after.head", F.char_length("text") - kept))
-    rows = rows.select("doc_id", "text", F.col("after.next").alias("next"), edited.alias("edited"))
+    follow = stored(next_ids(docs.select("doc_id").distinct()), "next-ids")
+    wanted = follow.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("for_id"))
+    after = docs.join(wanted, "doc_id").groupBy(F.col("for_id").alias("doc_id")).agg(F.max("text").alias("after"))
+    quarter = F.expr("char_length(text) div 4").cast("int")
+    rows = docs.join(after, "doc_id").select(
+        "doc_id",
+        "text",
+        F.left("text", F.char_length("text") - quarter).alias("kept"),
+        F.left("after", quarter).alias("added"),
+        fingerprint("text").alias("print"),
+        fingerprint("after").alias("next"),
+    )
     return rows.select(
         "doc_id",
         F.char_length("text").cast("long").alias("n_chars"),
-        "edited",
-        fingerprint("text").alias("print"),
-        fingerprint("edited").alias("edited_print"),
+        F.concat("kept", "added").alias("edited"),
+        "print",
+        continued("print", "kept", "added").alias("edited_print"),
         "next",
     )
 
 
 def fingerprint_job(spark: SparkSession, tables: str) -> DataFrame:
-    """How well fingerprints of all ``documents`` recognise a text with its last quarter replaced, and tell the next text apart."""
+    """How well fingerprints of all ``documents`` recognise a text with its last quarter replaced, and tell the next text apart.
+
+    In the fingerprints, every anchor has 16 hexadecimal digits: eight of its hash and eight of its place in bytes.
+    """
     found = fingerprint_documents(spark.read.parquet(f"{tables}/documents.parquet"))
-    text = lambda hashes: F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h.bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), " ")
+    text = lambda own: F.array_join(F.transform(own, lambda a: F.lpad(F.hex(a), 16, "0")), " ")
     return found.select(
         "doc_id",
         "n_chars",
