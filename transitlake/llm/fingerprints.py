@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from transitlake.llm.store import stored
+from transitlake.llm.store import id_or_last, stored
 
 PART = 8
 WINDOW = 23
@@ -152,16 +152,16 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
     The edited text has its last quarter of characters replaced by the first
     ones of the next document, by doc_id. Null texts count as empty; rows
-    without doc_id are left out. Where a doc_id is repeated, its last text in
+    without doc_id come last and share that place. Where a doc_id is repeated, its last text in
     code-point order stands for it as the next document.
     """
-    docs = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select(F.col("doc_id").alias("given_id"), id_or_last(), F.coalesce("text", F.lit("")).alias("text"))
     follow = stored(next_ids(docs.select("doc_id").distinct()), "next-ids")
     wanted = follow.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("for_id"))
     after = docs.join(wanted, "doc_id").groupBy(F.col("for_id").alias("doc_id")).agg(F.max("text").alias("after"))
     quarter = F.expr("char_length(text) div 4").cast("int")
     rows = docs.join(after, "doc_id").select(
-        "doc_id",
+        F.col("given_id").alias("doc_id"),
         "text",
         F.left("text", F.char_length("text") - quarter).alias("kept"),
         F.left("after", quarter).alias("added"),

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from transitlake.llm.store import in_short_batches, stored
+from transitlake.llm.store import id_or_last, in_short_batches, stored
 from transitlake.llm.words import sequence_hashes, word_hashes
 
 LENGTH = 13
@@ -247,10 +247,10 @@ def without_repeated_passages(docs: DataFrame, text: str = "text") -> DataFrame:
 
     ``kept`` has the words that no earlier document repeats in a window of
     ``LENGTH`` words, joined by one blank. Rows that share a doc_id are never
-    earlier than one another. Null texts have no words. Rows without doc_id are
-    left out.
+    earlier than one another. Null texts have no words. Rows without doc_id come
+    after all others.
     """
-    docs = docs.where("doc_id is not null").select("doc_id", F.coalesce(F.col(text), F.lit("")).alias("text"))
+    docs = docs.select(F.col("doc_id").alias("given_id"), id_or_last(), F.coalesce(F.col(text), F.lit("")).alias("text"))
     pairs = docs.select("doc_id", F.explode(anchors_of("text")).alias("anchor"))
     shared = pairs.groupBy("anchor").agg(
         F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.count(F.lit(1)).alias("places")
@@ -286,7 +286,7 @@ def without_repeated_passages(docs: DataFrame, text: str = "text") -> DataFrame:
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("text_id", "start", "stop")).alias("spans"))
 
     own = F.transform(F.filter("spans", lambda s: s["text_id"] == F.xxhash64("text")), lambda s: F.struct(s["start"], s["stop"]))
-    rows = docs.join(spans, "doc_id", "left").select("doc_id", without_spans("text", own).alias("own"))
+    rows = docs.join(spans, "doc_id", "left").select(F.col("given_id").alias("doc_id"), without_spans("text", own).alias("own"))
     return rows.select("doc_id", "own.*")
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitlake.sources.workspace import new_output_dir
 
@@ -20,6 +21,11 @@ def in_short_batches(spark: SparkSession, rows: int = 1000) -> None:
         spark.conf.set(BATCH_ROWS, str(rows))
 
 
+def id_or_last() -> Column:
+    """``doc_id``, or the largest long where it is null, so that such rows come last."""
+    return F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet in a new shared folder and read back.
 
