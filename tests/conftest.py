@@ -63,7 +63,7 @@ def duck_over(folder: str):
 
     con = duckdb.connect()
     con.execute("SET timezone = 'America/New_York'")
-    for name in ("location_feed", "catalog_feed", "position_log", "weather_log"):
+    for name in ("location_feed", "catalog_feed", "position_log", "timetable_log", "weather_log"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, name)}.parquet')")
     return con
 

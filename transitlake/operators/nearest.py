@@ -21,6 +21,8 @@ Ties in distance go to the smallest stop key, by code point.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,9 +38,13 @@ def _candidate_struct(cands: DataFrame, lat: str, lon: str, key_cols: list[str],
     return F.struct(*cols)
 
 
-def _pick(arr: Column, plat: Column, plon: Column, key_cols: list[str], payload: list[str], radius_m) -> Column:
+def _pick(
+    arr: Column, plat: Column, plon: Column, key_cols: list[str], payload: list[str], radius_m, accept=None
+) -> Column:
     """Smallest (distance, key…) struct of the array; NULL if none qualifies."""
     extra = [p for p in payload if p not in key_cols]
+    if accept is not None:
+        arr = F.filter(arr, accept)
 
     def scored(c):
         d = haversine_m(plat, plon, c.getField("_lat"), c.getField("_lon"))
@@ -71,12 +77,15 @@ def nearest_on_line(
     radius_m: float | None = None,
     keep_unmatched: bool = False,
     max_broadcast: int | None = None,
+    accept: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """``points`` plus ``distance_m`` and the key/payload columns of their nearest candidate.
 
     Points without any candidate (within ``radius_m`` when given) are dropped,
     or kept with NULLs when ``keep_unmatched``. Points and candidates with NULL
-    coordinates never match.
+    coordinates never match. ``accept`` is a condition on a candidate (its key and
+    payload fields) and the point's columns, for instance that the stop existed
+    on the day of the point.
     """
     how = "left" if keep_unmatched else "inner"
     payload = list(payload)
@@ -107,7 +116,7 @@ def nearest_on_line(
         )
 
     best = _pick(
-        F.col("_cands"), F.col(point_lat).cast("double"), F.col(point_lon).cast("double"), key_cols, payload, radius_m
+        F.col("_cands"), F.col(point_lat).cast("double"), F.col(point_lon).cast("double"), key_cols, payload, radius_m, accept
     )
     out = joined.withColumn("_best", best)
     if not keep_unmatched:

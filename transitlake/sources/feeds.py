@@ -171,6 +171,11 @@ def position_log(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "position_log")
 
 
+def timetable_log(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored timetables of past service days, ``<tables>/timetable_log.parquet``."""
+    return read_table(spark, tables, "timetable_log")
+
+
 def weather_log(spark: SparkSession, tables: str) -> DataFrame:
     """The weather history, ``<tables>/weather_log.parquet``."""
     return read_table(spark, tables, "weather_log")
