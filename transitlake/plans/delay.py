@@ -17,13 +17,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from transitlake.functions.times import FEED_TZ, add_seconds, clock_seconds, hour_start, seconds_between, service_day_start
+from transitlake.functions.times import (
+    FEED_TZ, add_seconds, clock_seconds, hour_start, instant_of_local, ntz, seconds_between, service_day_start,
+)
 from transitlake.operators.nearest import nearest_on_line
 from transitlake.operators.percentiles import holds_rank, ranked_counts
 from transitlake.operators.series import latest_marked_before, previous_in_series
 from transitlake.operators.snapshots import catalog_records_at
 from transitlake.plans import sql_fragments as _q
-from transitlake.plans.catalog import TIMETABLE_SQL_CTES, last_entry_per_stop
+from transitlake.plans.catalog import DEFAULT_AS_OF, TIMETABLE_SQL_CTES, last_entry_per_stop
+from transitlake.plans.history import latest_position_per_vehicle
 from transitlake.functions.text import as_double
 from transitlake.sources import decode, feeds, workspace
 
@@ -254,6 +257,33 @@ def timetable_coverage(location_records: DataFrame, catalog_records: DataFrame,
     )
 
 
+def live_delay_board(location_records: DataFrame, catalog_records: DataFrame, as_of=DEFAULT_AS_OF, max_age_s: float = 30,
+                     service_day: str = SERVICE_DAY, tz: str = FEED_TZ) -> DataFrame:
+    """Every vehicle reporting at ``as_of``, with the last stop it passed until then and its delay there.
+
+    Only records received by that moment are used. Passages are searched for
+    the vehicles on the board alone. A vehicle without a matched passage on its
+    present line and brigade stays, with nulls.
+    """
+    known = location_records.where(F.col("timestamp") <= instant_of_local(as_of, tz))
+    latest = latest_position_per_vehicle(known, as_of, tz)
+    board = workspace.materialize(latest.where(F.col("event_time") >= add_seconds(ntz(as_of), -float(max_age_s))).select(
+        "VehicleNumber", F.col("Lines").alias("line"), F.col("Brigade").alias("brigade"), "Lat", "Lon", "event_time"
+    ))
+    positions = complete_positions(known).join(board.select("VehicleNumber"), "VehicleNumber", "left_semi")
+    runs = passages(positions, line_stops_on_day(catalog_records, service_day, tz))
+    delays = match_schedule(runs.where(F.col("actual") <= ntz(as_of)), departures(catalog_records, service_day))
+    duty = ["VehicleNumber", "line", "brigade"]
+    passage = ["stop_group", "pole", "actual", "scheduled", "delay_s"]
+    nearest_first = F.struct(seconds_between("actual", ntz(as_of)), "stop_group", "pole")
+    last = delays.groupBy(*duty).agg(F.min_by(F.struct(*passage), nearest_first).alias("last"))
+    return board.join(last, duty, "left").select(*duty, "Lat", "Lon", "event_time", *[f"last.{c}" for c in passage])
+
+
+def live_delay_board_job(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF, max_age_s: float = 30) -> DataFrame:
+    return live_delay_board(feeds.location_feed(spark, tables), feeds.catalog_feed(spark, tables), as_of, max_age_s)
+
+
 def delay_estimate_job(spark: SparkSession, tables: str, radius_m: float = 150, window_s: float = 1800) -> DataFrame:
     return delay_estimate(feeds.location_feed(spark, tables), feeds.catalog_feed(spark, tables), radius_m, window_s)
 
@@ -448,3 +478,26 @@ SELECT line, date_trunc('hour', scheduled) AS hour, count(*) AS passages, avg(de
        avg(CASE WHEN delay_s > {LATE_AFTER_S} THEN 1.0 ELSE 0.0 END) AS late_share,
        avg(CASE WHEN delay_s < -{EARLY_BEFORE_S} THEN 1.0 ELSE 0.0 END) AS early_share
 FROM delays GROUP BY 1, 2"""
+
+
+_KNOWN = f"FROM location_feed WHERE {_q.local('timestamp')} <= TIMESTAMP '{DEFAULT_AS_OF}' AND"
+
+LIVE_DELAY_BOARD_SQL = f"""WITH delays AS ({DELAY_ESTIMATE_SQL}), {_q.LOCATION},
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY VehicleNumber
+                                 ORDER BY event_time DESC, timestamp DESC, "offset" DESC, pos DESC, partition DESC) AS rn
+    FROM loc_rows WHERE VehicleNumber IS NOT NULL AND event_time IS NOT NULL
+  ) WHERE rn = 1 AND event_time >= TIMESTAMP '{DEFAULT_AS_OF}' - INTERVAL 30 SECOND
+),
+last_passage AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY VehicleNumber, line, brigade ORDER BY actual DESC, stop_group, pole) AS rn
+    FROM delays WHERE actual <= TIMESTAMP '{DEFAULT_AS_OF}'
+  ) WHERE rn = 1
+)
+SELECT l.VehicleNumber, l.Lines AS line, l.Brigade AS brigade, l.Lat, l.Lon, l.event_time,
+       p.stop_group, p.pole, p.actual, p.scheduled, p.delay_s
+FROM latest l
+LEFT JOIN last_passage p ON p.VehicleNumber = l.VehicleNumber AND p.line = l.Lines AND p.brigade = l.Brigade
+""".replace("FROM location_feed WHERE", _KNOWN)

@@ -14,6 +14,8 @@ jobs here read that table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -59,7 +61,7 @@ def reports_at_stops(positions: DataFrame, network: DataFrame, radius_m: float =
     ))
 
 
-def _changes(rows: DataFrame, columns: list[str]) -> DataFrame:
+def changes(rows: DataFrame, columns: list[str]) -> DataFrame:
     """``rows`` with ``starts``: the report is at a stop and the vehicle's report before it differs in ``columns``."""
     before = previous_in_series(rows, ["VehicleNumber"], "event_time", columns, F.to_date("event_time"), out="before")
     same = F.struct(*columns).eqNullSafe(F.col("before"))
@@ -68,7 +70,7 @@ def _changes(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 def passages(at_stops: DataFrame) -> DataFrame:
     """First report of every run of a vehicle with one line, brigade and stop, its time as ``actual``."""
-    starts = _changes(at_stops, ["line", "brigade", *STOP]).where("starts")
+    starts = changes(at_stops, ["line", "brigade", *STOP]).where("starts")
     return starts.select("VehicleNumber", "line", "brigade", *STOP, F.col("event_time").alias("actual"))
 
 
@@ -82,12 +84,14 @@ def planned_departures(timetable: DataFrame) -> DataFrame:
     return rows.select(*DEPARTURE, "variant")
 
 
-def match_departures(passage_rows: DataFrame, departures: DataFrame, window_s: float = 1800) -> DataFrame:
+def match_departures(passage_rows: DataFrame, departures: DataFrame, window_s: float = 1800,
+                     by: Sequence[str] = ()) -> DataFrame:
     """Passages with the nearest scheduled time at most ``window_s`` away; ties go to the earlier one.
 
     Adds ``service_day, scheduled, delay_s`` to all columns of the passages.
+    Line, brigade and stop must be equal, and the columns ``by`` as well.
     """
-    key = ["line", "brigade", *STOP, "date"]
+    key = ["line", "brigade", *STOP, *by, "date"]
     dates = F.sequence(*[F.to_date(add_seconds("scheduled", s)) for s in (-window_s, window_s)])
     packed = departures.withColumn("date", F.explode(dates)).groupBy(*key).agg(
         F.collect_set(F.struct("scheduled", "service_day")).alias("planned")
@@ -186,7 +190,7 @@ def leg_times(at_stops: DataFrame) -> DataFrame:
     The last report at any stop before a visit begins is the departure from the visit before.
     """
     visit = ["line", "brigade", "stop_group"]
-    rows = _changes(at_stops, visit).withColumn("at_stop", F.col("stop_group").isNotNull())
+    rows = changes(at_stops, visit).withColumn("at_stop", F.col("stop_group").isNotNull())
     rows = rows.withColumn("own", F.struct(*visit, "event_time"))
     last = latest_marked_before(rows, ["VehicleNumber"], "event_time", "at_stop", "own", F.to_date("event_time"), out="last")
     same_duty = (F.col("last.line") == F.col("line")) & (F.col("last.brigade") == F.col("brigade"))
