@@ -42,6 +42,12 @@ def stops_at(catalog_records: DataFrame, as_of, tz: str = FEED_TZ) -> DataFrame:
     return decode.decode_stops(catalog_records_at(catalog_records, feeds.STOPS_TOPIC, as_of, tz))
 
 
+def stop_entries_by_key(catalog_records: DataFrame, key: str, value: str, as_of, tz: str = FEED_TZ) -> DataFrame:
+    """Stop entries at ``as_of`` whose ``key`` has exactly this ``value``, whether the key has its own column or not."""
+    own = F.col(key) if key in feeds.STOP_KEYS else F.col("extra")[F.lit(key)]
+    return stops_at(catalog_records, as_of, tz).where(own == F.lit(value))
+
+
 def last_entry_per_stop(stop_entries: DataFrame) -> DataFrame:
     """One entry per (zespol, slupek): the one appearing last in the latest record holding it."""
     order = F.struct(*RECORD_ORDER, "pos")
@@ -245,6 +251,12 @@ def network_as_of_job(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF) ->
     return network_as_of(feeds.catalog_feed(spark, tables), as_of)
 
 
+def stop_entries_by_key_job(
+    spark: SparkSession, tables: str, key: str = "zespol", value: str = "9000", as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    return stop_entries_by_key(feeds.catalog_feed(spark, tables), key, value, as_of)
+
+
 def route_map_markers_job(spark: SparkSession, tables: str, line: str = "190", as_of=DEFAULT_AS_OF) -> DataFrame:
     return route_map_markers(feeds.catalog_feed(spark, tables), line, as_of)
 
@@ -407,3 +419,7 @@ DECODE_STOPS_SQL = f"""WITH {_ALL_STOP_RECS}, {_q.stop_entries('all_stop_recs',
 SELECT se.partition, se."offset", se.timestamp, se.pos, zespol, slupek, nazwa_zespolu, szer_geo, dlug_geo,
        map_from_entries(list_transform(list_distinct(list_transform(list_filter(coalesce(e."values", []), lambda x: x.key IS NOT NULL AND x.key NOT IN ('zespol', 'slupek', 'nazwa_zespolu', 'szer_geo', 'dlug_geo')), lambda x: x.key)), lambda k: {{'key': k, 'value': list_filter(e."values", lambda y: y.key = k)[-1].value}})) AS extra
 FROM se JOIN se_e USING (partition, "offset", pos)"""
+
+STOP_ENTRIES_BY_KEY_SQL = DECODE_STOPS_SQL.replace(
+    _ALL_STOP_RECS, _q.catalog_at("stops", "all_stop_recs", DEFAULT_AS_OF)
+) + " WHERE zespol = '9000'"

@@ -140,6 +140,58 @@ def wind_vector_view(weather: DataFrame, t, day: str = DEFAULT_DAY) -> DataFrame
     )
 
 
+# Files by day.
+
+def _committed_loads(spark: SparkSession, store: str) -> list[str]:
+    """Complete loads of the store, the latest first."""
+    loads = [f"{store}/{name}" for name in workspace.list_dirs(spark, store)]
+    return [load for load in reversed(loads) if workspace.exists(spark, f"{load}/_SUCCESS")]
+
+
+def _day_folder(spark: SparkSession, store: str, day: str) -> str | None:
+    """The folder with the present readings of ``day`` (yyyyMMdd)."""
+    folders = (f"{load}/day={day}" for load in _committed_loads(spark, store))
+    return next((folder for folder in folders if workspace.exists(spark, folder)), None)
+
+
+def store_weather_days(weather: DataFrame, store: str) -> list[str]:
+    """Keep readings in files whose path names their day, ``<store>/load=<n>/day=<yyyyMMdd>/digest=<...>``.
+
+    Only days that are new or differ from what is stored are written, as one
+    more load; readers take a day from its latest complete load. Storing the
+    same readings again therefore changes nothing, a corrected day replaces
+    the old one, and a load that fails half-way is never read. Returns the
+    days written. The driver sees one row per day.
+    """
+    spark = weather.sparkSession
+    day = F.coalesce(F.substring(F.col("processingTime").cast("string"), 1, 8), F.lit("unknown"))
+    rows = weather.withColumn("day", day)
+    content = F.sum(F.xxhash64(*weather.columns).cast("decimal(38,0)"))
+    digests = rows.groupBy("day").agg(F.concat_ws("_", F.count(F.lit(1)), content).alias("digest")).collect()
+    stored = lambda r: _day_folder(spark, store, r["day"])
+    changed = [r for r in digests if not (old := stored(r)) or f"digest={r['digest']}" not in workspace.list_dirs(spark, old)]
+    if changed:
+        load = f"{store}/load={len(workspace.list_dirs(spark, store)) + 1:06d}"
+        fresh = spark.createDataFrame(changed, "day string, digest string")
+        rows.join(F.broadcast(fresh), "day").repartition("day").write.partitionBy("day", "digest").parquet(load)
+    return sorted(r["day"] for r in changed)
+
+
+def read_weather_day(spark: SparkSession, store: str, day: str) -> DataFrame:
+    """The stored readings of ``day`` (yyyy-MM-dd), read from that day's files alone."""
+    folder = _day_folder(spark, store, day.replace("-", ""))
+    if folder is None:
+        return spark.createDataFrame([], feeds.WEATHER_SCHEMA)
+    return spark.read.schema(feeds.WEATHER_SCHEMA).parquet(folder).select(*feeds.WEATHER_SCHEMA.names)
+
+
+def weather_day_files_job(spark: SparkSession, tables: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """The whole weather history stored by day, and the readings of ``day`` read back."""
+    store = workspace.new_output_dir(spark, "weather_days")
+    store_weather_days(feeds.weather_log(spark, tables), store)
+    return read_weather_day(spark, store, day)
+
+
 def weather_clean_job(spark: SparkSession, tables: str) -> DataFrame:
     return weather_clean(feeds.weather_log(spark, tables))
 
@@ -191,6 +243,9 @@ _UV = "wind_speed * cos(radians(wind_angle)) AS u, wind_speed * sin(radians(wind
 WEATHER_CLEAN_SQL = f"""WITH {_q.WEATHER}
 SELECT processingTime, time, temperature, wind_speed, wind_angle FROM readings"""
 
+WEATHER_DAY_FILES_SQL = f"""
+SELECT * FROM weather_log WHERE starts_with(CAST(processingTime AS VARCHAR), '{DEFAULT_DAY.replace("-", "")}')"""
+
 WEATHER_TEMPERATURE_SERIES_SQL = f"""WITH {_q.WEATHER}
 SELECT time, temperature FROM readings WHERE CAST(time AS DATE) = {_DAY}"""
 

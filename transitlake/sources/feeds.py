@@ -71,6 +71,11 @@ ROUTES_PAYLOAD = T.StructType(
     ]
 )
 
+WEATHER_SCHEMA = T.StructType(
+    [T.StructField("processingTime", T.LongType())]
+    + [T.StructField(n, T.DoubleType()) for n in ("temperature", "wind_speed", "wind_angle", "cloud_cover")]
+)
+
 # Stop catalogue keys that get their own column; all others go to ``extra``.
 STOP_KEYS = ["zespol", "slupek", "nazwa_zespolu", "szer_geo", "dlug_geo"]
 # Timetable departure keys that get their own column.
