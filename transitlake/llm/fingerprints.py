@@ -18,16 +18,18 @@ Everything is built from Spark SQL functions.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from transitlake.llm.store import id_or_last, stored
+from transitlake.llm.store import id_or_last
 
 PART = 8
 WINDOW = 23
 REACH = WINDOW - PART
+RANGE_ROWS, MOST_RANGES = 2_000, 20_000
 PADDING = b"\xff" * (WINDOW - 1)  # a byte that UTF-8 never has
 
 
@@ -116,6 +118,18 @@ def _steps(own: Column) -> Column:
     return _let(steps, numbered)
 
 
+def _size(own: Column) -> Column:
+    """The bytes of a text, from its fingerprint."""
+    return F.coalesce(_place(F.get(own, F.size(own) - 1)) + 1, F.lit(0))
+
+
+def _likeness(steps_a: Column, size_a: Column, steps_b: Column, size_b: Column) -> Column:
+    common = F.aggregate(
+        F.array_intersect(steps_a, steps_b), F.lit(0).cast("long"), lambda total, s: total + s.bitwiseAND(F.lit(15))
+    )
+    return F.when((size_a == 0) & (size_b == 0), 1.0).otherwise(2 * common / (size_a + size_b))
+
+
 def likeness(a: Column | str, b: Column | str) -> Column:
     """Share of two texts that lies in passages of both, 0 to 1, from their fingerprints.
 
@@ -124,31 +138,54 @@ def likeness(a: Column | str, b: Column | str) -> Column:
     match counts for the bytes of that distance. Two empty texts are alike (1).
     """
     a, b = (F.col(x) if isinstance(x, str) else x for x in (a, b))
-    size = lambda own: F.coalesce(_place(F.get(own, F.size(own) - 1)) + 1, F.lit(0))
-    common = F.aggregate(
-        F.array_intersect(_steps(a), _steps(b)), F.lit(0).cast("long"), lambda total, s: total + s.bitwiseAND(F.lit(15))
-    )
-    return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(2 * common / (size(a) + size(b)))
+    return _likeness(_steps(a), _size(a), _steps(b), _size(b))
+
+
+def range_starts(docs: DataFrame) -> list[int]:
+    """First ids of ranges with about ``RANGE_ROWS`` rows each, in order; at most ``MOST_RANGES``."""
+    rows, least = docs.agg(F.count(F.lit(1)), F.min("doc_id")).first()
+    ranges = max(1, min(MOST_RANGES, rows // RANGE_ROWS))
+    if ranges == 1:
+        return [least] if rows else []
+    cuts = F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)], 10 * ranges)
+    return sorted({least, *docs.agg(cuts).first()[0]})
+
 
+def _range_of(doc_id: Column, starts: list[int]) -> Column:
+    """Number of the range that holds an id, found in two steps of about the square root of all ranges."""
+    step = math.isqrt(len(starts)) + 1
+    numbers = lambda own: F.split(F.lit(",".join(map(str, own))), ",").cast("array<bigint>")
+    upto = lambda own: F.size(F.filter(own, lambda start: start <= doc_id))
+    coarse = (upto(numbers(starts[::step])) - 1) * step
+    return coarse + upto(F.slice(numbers(starts), coarse + 1, F.lit(step))) - 1
 
-def next_ids(ids: DataFrame) -> DataFrame:
-    """For distinct ids, ``doc_id`` and the next larger one as ``next_id``; after the largest comes the smallest.
 
-    Ids are sorted into ranges over all partitions; only the first id of every
-    range meets in one place.
+def beside_next(docs: DataFrame, starts: list[int]) -> DataFrame:
+    """``docs`` with the fingerprint of each text as ``print`` and ``steps``, and the next document by doc_id as ``next``.
+
+    Texts are shuffled once, to the range of their id, and fingerprinted once,
+    there. The first document of a range is also sent to the range
+    before, where it follows the last one; the very first follows the very last.
     """
-    ranged = ids.select("doc_id").repartitionByRange("doc_id").withColumn("part", F.spark_partition_id())
-    ranged = stored(ranged, "id-ranges")
-    firsts = ranged.groupBy("part").agg(F.min("doc_id").alias("first"))
-    everyone = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    following = F.coalesce(F.lead("first").over(Window.orderBy("part")), F.first("first").over(everyone))
-    firsts = stored(firsts.select("part", following.alias("after")), "id-range-starts")
-    inside = ranged.withColumn("inside", F.lead("doc_id").over(Window.partitionBy("part").orderBy("doc_id")))
-    return inside.join(firsts, "part").select("doc_id", F.coalesce("inside", "after").alias("next_id"))
+    own = _range_of(F.col("doc_id"), starts)
+    first = F.array_contains(F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>"), F.col("doc_id"))
+    row = lambda number, guest: F.struct(number.alias("range"), F.lit(guest).alias("guest"))
+    home, before = row(own, False), row(F.pmod(own - 1, F.lit(len(starts))), True)
+    rows = docs.select("*", F.inline(F.when(first, F.array(home, before)).otherwise(F.array(home))))
+    rows = rows.repartition("range").withColumn("print", fingerprint("text")).withColumn("steps", _steps(F.col("print")))
+    # From the last document to the first, so what follows a document has been seen before it.
+    order = [F.desc("guest"), F.desc("doc_id"), "text"]
+    backwards = Window.partitionBy("range").orderBy(*order)
+    complete = ~F.lead(F.struct("guest", "doc_id")).over(backwards).eqNullSafe(F.struct("guest", "doc_id"))
+    following = F.last(F.when(F.col("complete"), F.struct("text", "print", "steps")), ignorenulls=True)
+    seen = rows.withColumn("complete", complete).withColumn(
+        "next", following.over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    )
+    return seen.where(~F.col("guest")).drop("range", "guest", "complete")
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Fingerprints of every text, of an edited text and of the next text.
+    """Fingerprints of every text and of an edited text, and how alike they and the next text are.
 
     The edited text has its last quarter of characters replaced by the first
     ones of the next document, by doc_id. Null texts count as empty; rows
@@ -156,25 +193,22 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     code-point order stands for it as the next document.
     """
     docs = docs.select(F.col("doc_id").alias("given_id"), id_or_last(), F.coalesce("text", F.lit("")).alias("text"))
-    follow = stored(next_ids(docs.select("doc_id").distinct()), "next-ids")
-    wanted = follow.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("for_id"))
-    after = docs.join(wanted, "doc_id").groupBy(F.col("for_id").alias("doc_id")).agg(F.max("text").alias("after"))
+    starts = range_starts(docs.select("doc_id"))
+    rows = beside_next(docs, starts or [0])
     quarter = F.expr("char_length(text) div 4").cast("int")
-    rows = docs.join(after, "doc_id").select(
-        F.col("given_id").alias("doc_id"),
-        "text",
-        F.left("text", F.char_length("text") - quarter).alias("kept"),
-        F.left("after", quarter).alias("added"),
-        fingerprint("text").alias("print"),
-        fingerprint("after").alias("next"),
-    )
+    rows = rows.select(
+        F.col("given_id").alias("doc_id"), "text", "print", "steps", "next",
+        F.left("text", F.char_length("text") - quarter).alias("kept"), F.left("next.text", quarter).alias("added"),
+    ).withColumn("edited_print", continued("print", "kept", "added"))
+    size, edited = _size(F.col("print")), F.col("edited_print")
     return rows.select(
         "doc_id",
         F.char_length("text").cast("long").alias("n_chars"),
         F.concat("kept", "added").alias("edited"),
         "print",
-        continued("print", "kept", "added").alias("edited_print"),
-        "next",
+        "edited_print",
+        _likeness(F.col("steps"), size, _steps(edited), _size(edited)).alias("near_edited"),
+        _likeness(F.col("steps"), size, F.col("next.steps"), _size(F.col("next.print"))).alias("near_next"),
     )
 
 
@@ -191,6 +225,6 @@ def fingerprint_job(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2("edited", 256).alias("edited_sha256"),
         text("print").alias("fingerprint"),
         text("edited_print").alias("edited_fingerprint"),
-        likeness("print", "edited_print").alias("near_edited"),
-        likeness("print", "next").alias("near_next"),
+        "near_edited",
+        "near_next",
     )
