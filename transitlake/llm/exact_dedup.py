@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm.store import stored
+from transitlake.llm.store import quoted, stored
 
 BLOCK_BYTES = 16_384
 
@@ -112,10 +112,11 @@ def exact_copies(docs: DataFrame, text: str = "text", **options) -> DataFrame:
 
 def without_copies(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with one row of every group of identical texts, the one with the largest doc_id; all columns stay."""
-    same = lambda sha: [F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id"), sha.alias("_sha")]
-    kept = exact_copies(docs, text).where("kept").select(*same(F.col("text_sha256")))
-    rows = docs.select("*", *same(F.sha2(F.coalesce(F.col(text), F.lit("")), 256)))
-    return rows.join(kept, ["_id", "_sha"], "left_semi").dropDuplicates(["_id", "_sha"]).select(*docs.columns)
+    key = lambda sha: F.struct(F.col("doc_id").alias("id"), sha.alias("sha"))
+    kept = exact_copies(docs, text).where("kept").select(key(F.col("text_sha256")).alias("key"))
+    whole = F.struct(*map(quoted, docs.columns)).alias("row")
+    rows = docs.select(whole, key(F.sha2(F.coalesce(F.col(text), F.lit("")), 256)).alias("key"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def exact_dedup_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -80,7 +80,7 @@ def fit_languages(docs: DataFrame, text: str = "text", label: str = "lang") -> L
     """A model from a bounded sample of the rows with text and label; without such rows it knows no language."""
     known = docs.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}")).select("doc_id", text, label)
     sample = sample_per_class(known, label, PER_LANGUAGE).select("doc_id", label, gram_marks(text).alias("marks"))
-    rows = sorted(sample.collect(), key=lambda r: (r[label], r["doc_id"]))
+    rows = sorted(sample.collect(), key=lambda r: (r[label], r["doc_id"] is None, r["doc_id"] or 0, r["marks"]))
     if not rows:
         return LanguageModel((), b"", b"")
     labels = np.array([r[label] for r in rows])

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from transitlake.llm.store import stored
+from transitlake.llm.store import quoted, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3, 1, 2)
@@ -124,7 +124,7 @@ def mixed_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     sized = docs.withColumn("size", n_words(text))
     cuts = source_cuts(stored(sized.select("doc_id", "source", "size"), "mix-sizes"))
-    rows = mix_sources(docs.select("doc_id", "source", n_words(text).alias("size"), F.struct(*docs.columns).alias("_row")), cuts)
+    rows = mix_sources(docs.select("doc_id", "source", n_words(text).alias("size"), F.struct(*map(quoted, docs.columns)).alias("_row")), cuts)
     times = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
     return rows.select(F.explode(F.array_repeat("_row", times)).alias("_row")).select("_row.*")
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transitlake.llm.components import connected
-from transitlake.llm.store import in_short_batches, stored
+from transitlake.llm.store import NO_ID, id_or_last, in_short_batches, quoted, stored
 from transitlake.llm.words import mix, sequence_hashes, word_hashes
 
 MISS = 1e-9
@@ -200,6 +200,8 @@ def _tile_links(percent: int):
         """One row per entry of a tile: an entry it is connected with, and the number of documents it is linked to."""
         table = table.sort_by("set_id")
         ids = table["set_id"].to_numpy()
+        once = np.diff(ids, prepend=ids[:1] - 1) != 0  # repeated rows bring their set more than once
+        table, ids = table.filter(pa.array(once)), ids[once]
         copies = table["copies"].to_numpy()
         sets = [np.frombuffer(raw, np.uint64) for raw in table["tokens"].to_pylist()]
         low, high = table["low"][0].as_py(), table["high"][0].as_py()
@@ -221,6 +223,11 @@ def _tile_links(percent: int):
     return compare
 
 
+def _row_key(text: str) -> Column:
+    """Tells rows apart by doc_id and text; rows without doc_id come last. Only identical rows share a key."""
+    return F.struct(id_or_last().alias("id"), F.xxhash64(text).alias("text"))
+
+
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id, n_links`` for every row of ``docs``.
 
@@ -228,12 +235,22 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, text: str
     of at least ``percent`` / 100. ``component_id`` is the smallest doc_id
     reachable by links, the own one included; ``n_links`` counts the documents
     linked directly. Null texts and texts without words have no shingles and no
-    links.
+    links. Repeated rows count each; a group in which no row has a doc_id has
+    none as ``component_id``.
     """
-    rows = docs.select("doc_id", set_sketch(text, words, percent).alias("own")).select("doc_id", "own.*")
+    return _grouped_rows(docs, words, percent, text).select(
+        "doc_id", "n_shingles", F.nullif("first.id", F.lit(NO_ID)).alias("component_id"), "n_links"
+    )
+
+
+def _grouped_rows(docs: DataFrame, words: int, percent: int, text: str) -> DataFrame:
+    """``doc_id, row, n_shingles, first, n_links``: ``row`` is the key of the row, ``first`` the least one of its group."""
+    rows = docs.select("doc_id", _row_key(text).alias("row"), set_sketch(text, words, percent).alias("own"))
+    rows = rows.select("doc_id", "row", "own.*")
     rows = stored(rows, "shingle-sketches")
     entries = rows.where("n_shingles > 0").groupBy("set_id").agg(
-        F.count(F.lit(1)).alias("copies"), F.max("n_shingles").alias("size"), F.min("doc_id").alias("first_id"), F.min_by("bands", "doc_id").alias("bands")
+        F.count(F.lit(1)).alias("copies"), F.max("n_shingles").alias("size"),
+        F.min("row").alias("first"), F.min_by("bands", "row").alias("bands"),
     )
     entries = stored(entries, "shingle-entries")
 
@@ -248,8 +265,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, text: str
     part = F.expr("cast(pmod(xxhash64(set_id), parts) as int)").alias("part")
     members = stored(families.join(parts, "component").select("*", part), "shingle-members")
 
-    texts = docs.select("doc_id", F.col(text).alias("text"))
-    chosen = members.join(texts.hint("merge"), F.col("first_id") == F.col("doc_id"))
+    texts = docs.select(_row_key(text).alias("first"), F.col(text).alias("text"))
+    chosen = members.join(texts.hint("merge"), "first")
     chosen = chosen.select("component", "parts", "part", "set_id", "copies", "text").mapInArrow(_with_tokens(words), MEMBER)
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
     tiles = chosen.select("*", other).select(
@@ -260,21 +277,25 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, text: str
 
     counts = links.groupBy(F.col("a").alias("set_id")).agg(F.sum("n_links").alias("linked"))
     joined = connected(links, "shingle-components").select(F.col("id").alias("set_id"), "component")
-    entries = entries.select("set_id", "copies", "first_id").join(joined, "set_id", "left").join(counts, "set_id", "left")
-    group = F.coalesce("component", "set_id")
-    entries = stored(entries.select("set_id", group.alias("component"), "first_id", (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "shingle-groups")
-    least = entries.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    entries = entries.join(least, "component").select("set_id", "component_id", "n_links")
+    entries = entries.select("set_id", "copies", "first").join(joined, "set_id", "left").join(counts, "set_id", "left")
+    group, links = F.coalesce("component", "set_id"), F.coalesce("linked", F.lit(0)) + F.col("copies") - 1
+    entries = stored(entries.select("set_id", group.alias("component"), "first", links.alias("n_links")), "shingle-groups")
+    least = entries.groupBy("component").agg(F.min("first").alias("first"))
+    entries = entries.drop("first").join(least, "component").select("set_id", "first", "n_links")
     return rows.join(entries, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+        "doc_id", "row", "n_shingles", F.coalesce("first", "row").alias("first"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
 
 
 def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
-    """``docs`` with one document of every group of similar ones, that with the smallest doc_id; all columns stay."""
-    groups = similar_groups(docs, words, percent, text)
-    dropped = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one document of every group of similar ones, that with the smallest doc_id; all columns stay.
+
+    Rows are told apart by doc_id and text, so texts that share a doc_id are
+    judged each on its own. Rows that repeat both stay or go together.
+    """
+    groups = _grouped_rows(docs, words, percent, text)
+    dropped = groups.where("first <> row").select(F.col("row").alias("dropped")).distinct()
+    return docs.join(dropped.hint("merge"), _row_key(text) == dropped["dropped"], "left_anti").select(*map(quoted, docs.columns))
 
 
 def similar_documents_job(spark: SparkSession, tables: str, words: int = 3, percent: int = 90) -> DataFrame:

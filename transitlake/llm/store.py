@@ -21,9 +21,18 @@ def in_short_batches(spark: SparkSession, rows: int = 1000) -> None:
         spark.conf.set(BATCH_ROWS, str(rows))
 
 
+#: Stands for a missing doc_id where rows are put in order.
+NO_ID = 2**63 - 1
+
+
 def id_or_last() -> Column:
     """``doc_id``, or the largest long where it is null, so that such rows come last."""
-    return F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id")
+    return F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id")
+
+
+def quoted(name: str) -> str:
+    """A column name that may hold dots or blanks, as Spark reads it."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
