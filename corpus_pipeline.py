@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.llm import bpe, exact_dedup, language, mixing, similar
-from transitlake.llm.store import in_short_batches, stored
+from transitlake.llm.store import in_short_batches, quoted, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -23,10 +23,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
     """
     in_short_batches(spark)
     model = language.fit_languages(docs)
-    found = docs.withColumn("_found", language.language_of("text", model)["lang_pred"])
-    found = found.where((F.col("_found") != language.UNKNOWN) | (F.lit(not model.languages) & F.col("text").rlike(r"\p{L}")))
-    known = F.when(F.col("_found") != language.UNKNOWN, F.col("_found"))
-    return found.withColumn("lang", F.coalesce("lang", known)).select(*docs.columns)
+    whole = F.struct(*map(quoted, docs.columns)).alias("row")
+    found = docs.select(whole, language.language_of("text", model)["lang_pred"].alias("found"))
+    has_letter = F.lit(not model.languages) & F.col("row.text").rlike(r"\p{L}")
+    found = found.where((F.col("found") != language.UNKNOWN) | has_letter)
+    known = F.when(F.col("found") != language.UNKNOWN, F.col("found"))
+    return found.withColumn("row", F.col("row").withField("lang", F.coalesce("row.lang", known))).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
