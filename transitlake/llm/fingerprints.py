@@ -88,12 +88,22 @@ def fingerprint(text: Column | str) -> Column:
     return _anchors(_padded(F.coalesce(text, F.lit(""))), F.lit(0))
 
 
-def continued(own: Column | str, kept: Column | str, added: Column | str) -> Column:
-    """The fingerprint of ``kept`` followed by ``added``, given that of a text that begins with ``kept``."""
-    own, kept, added = (F.col(x) if isinstance(x, str) else x for x in (own, kept, added))
-    size = F.octet_length(kept)
-    joint = F.concat(F.substring(_padded(kept), size + 1, F.lit(WINDOW - 1)), added.cast("binary"))
-    return F.concat(F.filter(own, lambda a: _place(a) < size), _anchors(joint, size))
+def joined(own: Column | str, kept: Column | str, added: Column | str, following: Column | str) -> Column:
+    """The fingerprint of ``kept`` followed by ``added``, given those of a text that begins with either.
+
+    Only windows across the joint are searched for anchors.
+    """
+    own, kept, added, following = (F.col(x) if isinstance(x, str) else x for x in (own, kept, added, following))
+    size, raw = F.octet_length(kept), added.cast("binary")
+    joint = F.concat(F.substring(_padded(kept), size + 1, F.lit(WINDOW - 1)), F.substring(raw, 1, WINDOW - 1))
+    inside = lambda a: (_place(a) >= WINDOW - 1) & (_place(a) < F.octet_length(added))
+    moved = F.transform(F.filter(following, inside), lambda a: a + size)
+    return F.concat(F.filter(own, lambda a: _place(a) < size), _anchors(joint, size), moved)
+
+
+def _gap(own: Column, anchor: Column, i: Column) -> Column:
+    """The bytes from the anchor before the ``i``-th one, or from the start of the text."""
+    return _place(anchor) - F.coalesce(_place(F.get(own, i - 1)), F.lit(-1))
 
 
 def _steps(own: Column) -> Column:
@@ -101,8 +111,7 @@ def _steps(own: Column) -> Column:
 
     The last four bits have the bytes, ``REACH`` at most. No two are the same.
     """
-    gap = lambda a, i: _place(a) - F.coalesce(_place(F.get(own, i - 1)), F.lit(-1))
-    steps = F.sort_array(F.transform(own, lambda a, i: a - _place(a) + gap(a, i)))
+    steps = F.sort_array(F.transform(own, lambda a, i: a - _place(a) + _gap(own, a, i)))
 
     def numbered(steps: Column) -> Column:
         new = lambda s, i: F.when((i == 0) | (s != F.get(steps, i - 1)), i)
@@ -199,7 +208,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     rows = rows.select(
         F.col("given_id").alias("doc_id"), "text", "print", "steps", "next",
         F.left("text", F.char_length("text") - quarter).alias("kept"), F.left("next.text", quarter).alias("added"),
-    ).withColumn("edited_print", continued("print", "kept", "added"))
+    ).withColumn("edited_print", joined("print", "kept", "added", "next.print"))
     size, edited = _size(F.col("print")), F.col("edited_print")
     return rows.select(
         "doc_id",
@@ -215,10 +224,12 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 def fingerprint_job(spark: SparkSession, tables: str) -> DataFrame:
     """How well fingerprints of all ``documents`` recognise a text with its last quarter replaced, and tell the next text apart.
 
-    In the fingerprints, every anchor has 16 hexadecimal digits: eight of its hash and eight of its place in bytes.
+    In the fingerprints, every anchor has nine hexadecimal digits: eight of its hash and one for the bytes
+    since the anchor before it.
     """
     found = fingerprint_documents(spark.read.parquet(f"{tables}/documents.parquet"))
-    text = lambda own: F.array_join(F.transform(own, lambda a: F.lpad(F.hex(a), 16, "0")), " ")
+    short = lambda own: F.transform(own, lambda a, i: F.shiftright(a, 28).bitwiseAND(~15 & 0xFFFFFFFFF) + _gap(own, a, i))
+    text = lambda own: F.array_join(F.transform(short(F.col(own)), lambda a: F.lpad(F.hex(a), 9, "0")), "")
     return found.select(
         "doc_id",
         "n_chars",
