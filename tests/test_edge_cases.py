@@ -361,3 +361,13 @@ def test_series_scan_exchanges_its_rows_once(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     # One for the rows; three for the small table of buckets: by bucket, by series, and back.
     assert plan.count("Exchange hashpartitioning") == 4, plan
+
+
+@pytest.mark.parametrize("first,second,same", [
+    ('{"x":1e2}', '{"x":100}', True), ('{"x":-1.5e3,"y":[1.0]}', '{"y":[1],"x":-1500}', True),
+    ('{"x":"7.0"}', '{"x":"7"}', False), ('{"x":"a\\"7.0"}', '{"x":"a\\"7"}', False), ('{"x":7.05}', '{"x":75}', False),
+    ('{"x":10.01}', '{"x":101}', False),
+])
+def test_numbers_in_payloads_compare_by_value(spark, first, second, same):
+    log = quality.feed_change_log(records(spark, [first, second])).collect()
+    assert [r["changed"] for r in log] == [not same]
