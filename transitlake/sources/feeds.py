@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +24,8 @@ ROUTES_TOPIC = "routes"
 TIMETABLE_TOPIC = "timetable"
 
 RECORD_KEY = ["topic", "partition", "offset"]
+# Where a record was read from: file and row within it.
+PLACE = ["file", "row"]
 
 FEED_SCHEMA = T.StructType(
     [
@@ -124,6 +127,16 @@ def distinct_by_record(df: DataFrame, key: list[str] | None = None) -> DataFrame
     return df.dropDuplicates(key or RECORD_KEY)
 
 
+def with_places(records: DataFrame) -> DataFrame | None:
+    """``records`` with ``file`` and ``row``, the place each was read from; None if they are no plain file scan."""
+    try:
+        return records.select(
+            "*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+        )
+    except AnalysisException:
+        return None
+
+
 # Largest number of surplus copies removed with a broadcast anti-join; beyond
 # it the copies are removed by a keyed de-duplication (a shuffle of records).
 MAX_BROADCAST_COPIES = 2_000_000
@@ -141,12 +154,10 @@ def unique_records(records: DataFrame, max_broadcast: int = MAX_BROADCAST_COPIES
     records themselves are never shuffled. More copies than that, or an
     input that is not a plain file scan, fall back to a keyed de-duplication.
     """
-    try:
-        ids = records.select(
-            *RECORD_KEY, F.col("_metadata.file_path").alias("_f"), F.col("_metadata.row_index").alias("_r")
-        )
-    except Exception:
+    placed = with_places(records)
+    if placed is None:
         return records.dropDuplicates(RECORD_KEY)
+    ids = placed.select(*RECORD_KEY, *PLACE)
     per_key = ids.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("_n"))
     extra = per_key.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("extra")).first()["extra"]
     if extra == 0:
@@ -155,10 +166,9 @@ def unique_records(records: DataFrame, max_broadcast: int = MAX_BROADCAST_COPIES
         return records.dropDuplicates(RECORD_KEY)
     dup_keys = per_key.where(F.col("_n") > 1).drop("_n")
     copies = ids.join(dup_keys, RECORD_KEY, "left_semi")
-    first = Window.partitionBy(*RECORD_KEY).orderBy("_f", "_r")
-    surplus = copies.withColumn("_k", F.row_number().over(first)).where(F.col("_k") > 1).select("_f", "_r")
-    tagged = records.select("*", F.col("_metadata.file_path").alias("_f"), F.col("_metadata.row_index").alias("_r"))
-    return tagged.join(F.broadcast(surplus), ["_f", "_r"], "left_anti").drop("_f", "_r")
+    first = Window.partitionBy(*RECORD_KEY).orderBy(*PLACE)
+    surplus = copies.withColumn("_k", F.row_number().over(first)).where(F.col("_k") > 1).select(*PLACE)
+    return placed.join(F.broadcast(surplus), PLACE, "left_anti").drop(*PLACE)
 
 
 def location_feed(spark: SparkSession, tables: str) -> DataFrame:
