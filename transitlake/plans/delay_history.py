@@ -319,7 +319,7 @@ planned AS (
     AND regexp_full_match(service_day, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(service_day AS DATE) IS NOT NULL
 )"""
 
-_DELAYS = f"""{_AT_STOPS},{_PLANNED},
+DELAYS_SQL_CTES = f"""{_AT_STOPS},{_PLANNED},
 ordered AS (
   SELECT *, lag((line, brigade, stop_group, pole)) OVER (PARTITION BY vehicle ORDER BY event_time) AS before FROM at_stops
 ),
@@ -339,9 +339,9 @@ delays AS (
   ) WHERE rn = 1
 )"""
 
-DELAY_HISTORY_SQL = f"{_DELAYS} SELECT * FROM delays"
+DELAY_HISTORY_SQL = f"{DELAYS_SQL_CTES} SELECT * FROM delays"
 
-MISSED_DEPARTURES_SQL = f"""{_DELAYS}
+MISSED_DEPARTURES_SQL = f"""{DELAYS_SQL_CTES}
 SELECT DISTINCT service_day, line, brigade, stop_group, pole, scheduled FROM planned p
 WHERE scheduled BETWEEN (SELECT min(event_time) FROM pos_rows WHERE vehicle IS NOT NULL)
                     AND (SELECT max(event_time) FROM pos_rows WHERE vehicle IS NOT NULL)
@@ -349,7 +349,7 @@ WHERE scheduled BETWEEN (SELECT min(event_time) FROM pos_rows WHERE vehicle IS N
                   WHERE (d.service_day, d.line, d.brigade, d.stop_group, d.pole, d.scheduled)
                       = (p.service_day, p.line, p.brigade, p.stop_group, p.pole, p.scheduled))"""
 
-STOP_DELAY_PROFILE_SQL = f"""{_DELAYS},
+STOP_DELAY_PROFILE_SQL = f"""{DELAYS_SQL_CTES},
 network AS ({NETWORK_AS_OF_SQL.replace(DEFAULT_AS_OF, PROFILE_AS_OF)}),
 named AS (
   SELECT n.variant, d.* FROM delays d
@@ -369,7 +369,7 @@ LEFT JOIN (
   FROM named GROUP BY ALL
 ) f ON (f.line, f.variant, f.stop_group, f.pole) = (n.line_number, n.line_variant, n.nr_zespolu, n.nr_przystanku)"""
 
-DELAY_BY_WEATHER_SQL = f"""{_DELAYS}, {_q.WEATHER},
+DELAY_BY_WEATHER_SQL = f"""{DELAYS_SQL_CTES}, {_q.WEATHER},
 hours AS (
   SELECT date_trunc('hour', actual) AS hour, count(*) AS passages, avg(delay_s) AS mean_delay_s,
          avg(CASE WHEN delay_s > {LATE_AFTER_S} THEN 1.0 ELSE 0.0 END) AS late_share

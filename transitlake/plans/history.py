@@ -48,7 +48,7 @@ def reports(positions: DataFrame) -> DataFrame:
     )
 
 
-def _time_range_hint(positions: DataFrame, lower: str | None, upper: str | None) -> DataFrame:
+def time_range_hint(positions: DataFrame, lower: str | None, upper: str | None) -> DataFrame:
     """Redundant bounds on the raw ``Time`` text that the Parquet scan can use.
 
     For rows whose text has the report-time shape, text order is time order,
@@ -105,7 +105,7 @@ def history_as_of(positions: DataFrame, as_of, lookback_s: float = 600) -> DataF
     """Each vehicle's latest report in ``(as_of - lookback_s, as_of]`` with its age."""
     upper = to_py_local(as_of)
     lower_text = report_time_text(upper - _dt.timedelta(seconds=lookback_s))
-    hinted = _time_range_hint(positions, lower_text, report_time_text(upper))
+    hinted = time_range_hint(positions, lower_text, report_time_text(upper))
     r = reports(hinted).where(
         (F.col("event_time") > add_seconds(ntz(as_of), -float(lookback_s))) & (F.col("event_time") <= ntz(as_of))
     )
@@ -120,7 +120,7 @@ def history_as_of(positions: DataFrame, as_of, lookback_s: float = 600) -> DataF
 
 def vehicle_track(positions: DataFrame, vehicle: str, start, end) -> DataFrame:
     """Distinct reports of one vehicle with ``start <= event_time < end``."""
-    hinted = _time_range_hint(positions, report_time_text(start), report_time_text(end))
+    hinted = time_range_hint(positions, report_time_text(start), report_time_text(end))
     r = with_event_time(hinted).where(
         (F.trim("VehicleNumber") == F.lit(vehicle))
         & (F.col("event_time") >= ntz(start)) & (F.col("event_time") < ntz(end))
