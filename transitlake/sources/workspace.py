@@ -68,6 +68,18 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def write_text_table(table: DataFrame, path: str) -> None:
+    """``table`` as one comma-separated text file at ``path``, with a header; one task writes it."""
+    parts = f"{path}-parts"
+    writer = table.repartition(1).write.mode("errorifexists").option("header", True).option("escape", '"')
+    writer.csv(parts)
+    fs, folder = _fs(table.sparkSession, parts)
+    (part,) = [f.getPath() for f in fs.listStatus(folder) if f.getPath().getName().startswith("part-")]
+    if not fs.rename(part, _fs(table.sparkSession, path)[1]):
+        raise FileExistsError(path)
+    fs.delete(folder, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
