@@ -35,15 +35,18 @@ LATE_AFTER_S = 180
 EARLY_BEFORE_S = 60
 
 
-def complete_positions(location_records: DataFrame) -> DataFrame:
+def complete(rows: DataFrame) -> DataFrame:
     """Distinct decoded elements with time, position, line, brigade and vehicle all present."""
-    rows = decode.decode_positions(feeds.unique_records(location_records), unique=True)
-    need = ["event_time", "Lat", "Lon", "Lines", "Brigade", "VehicleNumber"]
-    for c in need:
+    for c in ["event_time", "Lat", "Lon", "Lines", "Brigade", "VehicleNumber"]:
         rows = rows.where(F.col(c).isNotNull())
     return rows.select(*feeds.POSITION_FIELDS, "event_time").distinct()
 
 
+def complete_positions(location_records: DataFrame) -> DataFrame:
+    """Complete elements of the location records, identical ones once."""
+    return complete(decode.decode_positions(feeds.unique_records(location_records), unique=True))
+
+
 def line_stops_on_day(catalog_records: DataFrame, service_day: str, tz: str = FEED_TZ) -> DataFrame:
     """(line, zespol, slupek, lat, lon) of route stops found in the stop catalogue of the day."""
     window = dict(as_of=f"{service_day} 23:59:59.999999", tz=tz, not_before=f"{service_day} 00:00:00")
@@ -58,12 +61,8 @@ def line_stops_on_day(catalog_records: DataFrame, service_day: str, tz: str = FE
     )
 
 
-def _stop_runs(positions: DataFrame, line_stops: DataFrame, radius_m: float) -> DataFrame:
-    """Every position with its nearest stop (``stop``, NULL when none) and ``starts`` = it opens a run.
-
-    A run is a maximal sequence of one vehicle's time-ordered positions at one
-    stop; a position at another stop or at none ends it.
-    """
+def tag_stops(positions: DataFrame, line_stops: DataFrame, radius_m: float = 150) -> DataFrame:
+    """Every position with its nearest stop (``stop``, NULL when none is within ``radius_m``)."""
     tagged = nearest_on_line(
         positions, line_stops,
         point_line="Lines", point_lat="Lat", point_lon="Lon",
@@ -71,10 +70,18 @@ def _stop_runs(positions: DataFrame, line_stops: DataFrame, radius_m: float) ->
         key_cols=["zespol", "slupek"], radius_m=radius_m, keep_unmatched=True,
     ).withColumn("stop", F.when(F.col("near_zespol").isNotNull(), F.struct("near_zespol", "near_slupek")))
     # Order within a vehicle: time, then the remaining fields so equal times order deterministically.
-    tagged = tagged.select(
+    return tagged.select(
         "VehicleNumber", "Lines", "Brigade", "event_time", "stop",
         F.struct("event_time", "Lat", "Lon", "Lines", "Brigade", "Time").alias("_ord"),
     )
+
+
+def _stop_runs(tagged: DataFrame) -> DataFrame:
+    """Tagged positions with ``starts`` = it opens a run.
+
+    A run is a maximal sequence of one vehicle's time-ordered positions at one
+    stop; a position at another stop or at none ends it.
+    """
     # The scan below reads its input twice; store it once instead of decoding and matching twice.
     tagged = workspace.materialize(tagged)
     with_prev = previous_in_series(
@@ -84,9 +91,9 @@ def _stop_runs(positions: DataFrame, line_stops: DataFrame, radius_m: float) ->
     return with_prev.withColumn("starts", opens).drop("prev")
 
 
-def passages(positions: DataFrame, line_stops: DataFrame, radius_m: float = 150) -> DataFrame:
-    """First report of every maximal run of a vehicle's positions at one stop."""
-    starts = _stop_runs(positions, line_stops, radius_m).where(F.col("starts"))
+def tagged_passages(tagged: DataFrame) -> DataFrame:
+    """First report of every maximal run of a vehicle's tagged positions at one stop."""
+    starts = _stop_runs(tagged).where(F.col("starts"))
     return starts.select(
         "VehicleNumber", F.col("Lines").alias("line"), F.col("Brigade").alias("brigade"),
         F.col("stop.near_zespol").alias("stop_group"), F.col("stop.near_slupek").alias("pole"),
@@ -94,6 +101,11 @@ def passages(positions: DataFrame, line_stops: DataFrame, radius_m: float = 150)
     )
 
 
+def passages(positions: DataFrame, line_stops: DataFrame, radius_m: float = 150) -> DataFrame:
+    """First report of every maximal run of a vehicle's positions at one stop."""
+    return tagged_passages(tag_stops(positions, line_stops, radius_m))
+
+
 def dwell_times(location_records: DataFrame, catalog_records: DataFrame, radius_m: float = 150,
                 service_day: str = SERVICE_DAY, tz: str = FEED_TZ) -> DataFrame:
     """How long vehicles stand at stops: first and last report of every passage run.
@@ -103,7 +115,8 @@ def dwell_times(location_records: DataFrame, catalog_records: DataFrame, radius_
     aggregated: arrival, departure, reports and dwell in seconds. Runs that
     begin on another day than ``service_day`` are left out.
     """
-    runs = _stop_runs(complete_positions(location_records), line_stops_on_day(catalog_records, service_day, tz), radius_m)
+    line_stops = line_stops_on_day(catalog_records, service_day, tz)
+    runs = _stop_runs(tag_stops(complete_positions(location_records), line_stops, radius_m))
     opened = latest_marked_before(runs, ["VehicleNumber"], "_ord", "starts", "_ord",
                                   hour_start("event_time"), out="opened")
     at_stop = opened.where(F.col("stop").isNotNull()).withColumn(
