@@ -21,12 +21,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def ranked_counts(df: DataFrame, value: str, by: list[str] = ()) -> DataFrame:
+def ranked_counts(df: DataFrame, value: str, by: list[str] = (), keep_nulls: bool = False) -> DataFrame:
     """Distinct non-null values of each group with ``_c`` = their count, ``_end`` = the
     running count up to and including them in ascending order, and ``n`` = the group size.
+
+    With ``keep_nulls`` a group's nulls stay as a row of count 0, so that groups without values stay too.
     """
     by = list(by)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
+    known = df if keep_nulls else df.where(F.col(value).isNotNull())
+    counts = known.groupBy(*by, value).agg(F.count(value).alias("_c"))
     running = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*by)
     return counts.select(
