@@ -55,18 +55,20 @@ _CHUNK_SCHEMA = pa.schema(
 def with_record_types(pages: DataFrame) -> DataFrame:
     """``page_id, url, raw`` of every page with ``digest``, ``n_bytes``, ``record_type`` and ``refers_to``.
 
-    A null html counts as empty. If the largest page_id is repeated, each of
+    Payloads are matched by SHA-256: pages made to share a SHA-1 digest stay
+    apart. A null html counts as empty. If the largest page_id is repeated, each of
     its rows is a response.
     """
     raw = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", raw.alias("raw")).select(
         "*", F.sha1("raw").alias("digest"), F.octet_length("raw").cast("long").alias("n_bytes")
     )
-    shared = rows.where(F.col("n_bytes") >= MIN_SHARED).groupBy("digest", "n_bytes")
+    named = rows.withColumn("payload_name", F.sha2("raw", 256))
+    shared = named.where(F.col("n_bytes") >= MIN_SHARED).groupBy("payload_name")
     shared = shared.agg(F.max("page_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
-    shared = stored(shared.where("copies > 1").select("digest", "n_bytes", "first_id"), "warc-shared-payloads")
+    shared = stored(shared.where("copies > 1").select("payload_name", "first_id"), "warc-shared-payloads")
     revisit = F.col("first_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))
-    return rows.join(shared, ["digest", "n_bytes"], "left").select(
+    return named.join(shared, "payload_name", "left").select(
         *rows.columns,
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         F.when(revisit, F.col("first_id")).alias("refers_to"),
