@@ -61,16 +61,19 @@ def reports_at_stops(positions: DataFrame, network: DataFrame, radius_m: float =
     ))
 
 
-def changes(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """``rows`` with ``starts``: the report is at a stop and the vehicle's report before it differs in ``columns``."""
-    before = previous_in_series(rows, ["VehicleNumber"], "event_time", columns, F.to_date("event_time"), out="before")
+def changes(at_stops: DataFrame, columns: list[str], rows: int) -> DataFrame:
+    """``at_stops`` with ``starts``: the report is at a stop and the vehicle's report before it differs in ``columns``.
+
+    ``rows`` is the number of reports.
+    """
+    before = previous_in_series(at_stops, ["VehicleNumber"], "event_time", columns, F.to_date("event_time"), out="before", rows=rows)
     same = F.struct(*columns).eqNullSafe(F.col("before"))
     return before.withColumn("starts", F.col("stop_group").isNotNull() & ~same).drop("before")
 
 
 def passages(at_stops: DataFrame) -> DataFrame:
     """First report of every run of a vehicle with one line, brigade and stop, its time as ``actual``."""
-    starts = changes(at_stops, ["line", "brigade", *STOP]).where("starts")
+    starts = changes(at_stops, ["line", "brigade", *STOP], at_stops.count()).where("starts")
     return starts.select("VehicleNumber", "line", "brigade", *STOP, F.col("event_time").alias("actual"))
 
 
@@ -190,9 +193,10 @@ def leg_times(at_stops: DataFrame) -> DataFrame:
     The last report at any stop before a visit begins is the departure from the visit before.
     """
     visit = ["line", "brigade", "stop_group"]
-    rows = changes(at_stops, visit).withColumn("at_stop", F.col("stop_group").isNotNull())
+    n = at_stops.count()
+    rows = changes(at_stops, visit, n).withColumn("at_stop", F.col("stop_group").isNotNull())
     rows = rows.withColumn("own", F.struct(*visit, "event_time"))
-    last = latest_marked_before(rows, ["VehicleNumber"], "event_time", "at_stop", "own", F.to_date("event_time"), out="last")
+    last = latest_marked_before(rows, ["VehicleNumber"], "event_time", "at_stop", "own", F.to_date("event_time"), out="last", rows=n)
     same_duty = (F.col("last.line") == F.col("line")) & (F.col("last.brigade") == F.col("brigade"))
     return last.where(F.col("starts") & same_duty).select(
         "line", F.col("last.stop_group").alias("from_group"), F.col("stop_group").alias("to_group"),

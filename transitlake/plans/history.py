@@ -21,13 +21,15 @@ from transitlake.functions.times import (
 )
 from transitlake.functions.geo import haversine_m
 from transitlake.operators.percentiles import holds_rank, rank_index, rank_percentiles, ranked_counts
-from transitlake.operators.series import previous_in_series
+from transitlake.operators.series import previous_in_series, spread
 from transitlake.sources import decode, feeds, workspace
 from transitlake.plans import sql_fragments as _q
 
 POSITION_COLS = feeds.POSITION_FIELDS
 DEFAULT_AS_OF = "2025-03-03 08:00:00"
 REPORT_ORDER = ["Lines", "Brigade", "Lat", "Lon"]
+# Stored rows that a task searches for repeated reports.
+STORED_ROWS_PER_TASK = 1_000_000
 
 
 def with_event_time(positions: DataFrame) -> DataFrame:
@@ -129,8 +131,12 @@ def vehicle_track(positions: DataFrame, vehicle: str, start, end) -> DataFrame:
 
 
 def position_dedup(positions: DataFrame) -> DataFrame:
-    """One row per (vehicle, report time) with the number of stored copies."""
-    r = reports(positions)
+    """One row per (vehicle, report time) with the number of stored copies.
+
+    Choosing a report sorts the rows. They are dealt to tasks by their number
+    first, so that no sort grows with the history or with the size of its files.
+    """
+    r = spread(reports(positions), positions.count(), "VehicleNumber", "event_time", per_task=STORED_ROWS_PER_TASK)
     per = r.groupBy("VehicleNumber", "event_time").agg(_best_report().alias("b"), F.count(F.lit(1)).alias("copies"))
     return per.select("VehicleNumber", "event_time", "b.Lines", "b.Brigade", "b.Lat", "b.Lon", "copies")
 
@@ -144,7 +150,7 @@ def vehicle_update_interval(positions: DataFrame) -> DataFrame:
     r = with_event_time(positions).where(F.col("VehicleNumber").isNotNull() & F.col("event_time").isNotNull())
     times = workspace.materialize(r.select("VehicleNumber", "event_time").distinct())
     bucket = F.to_date("event_time")
-    prev = previous_in_series(times, ["VehicleNumber"], "event_time", ["event_time"], bucket, out="prev")
+    prev = previous_in_series(times, ["VehicleNumber"], "event_time", ["event_time"], bucket, out="prev", rows=times.count())
     gaps = workspace.materialize(prev.select(
         "VehicleNumber", "event_time", seconds_between(F.col("prev.event_time"), F.col("event_time")).alias("gap_s")
     ))
@@ -212,7 +218,7 @@ def line_speed_hourly(positions: DataFrame, max_segment_s: float = MAX_SEGMENT_S
     """
     reps = workspace.materialize(position_dedup(positions).select("VehicleNumber", "event_time", "Lines", "Lat", "Lon"))
     prev = previous_in_series(reps, ["VehicleNumber"], "event_time", ["event_time", "Lat", "Lon"],
-                              F.to_date("event_time"), out="p")
+                              F.to_date("event_time"), out="p", rows=reps.count())
     located = (F.col("Lat").isNotNull() & F.col("Lon").isNotNull() & ~((F.col("Lat") == 0) & (F.col("Lon") == 0))
                & F.col("p.Lat").isNotNull() & F.col("p.Lon").isNotNull() & ~((F.col("p.Lat") == 0) & (F.col("p.Lon") == 0)))
     dt = seconds_between(F.col("p.event_time"), F.col("event_time"))

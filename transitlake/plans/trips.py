@@ -28,7 +28,7 @@ MAX_SILENCE_S = 5400
 
 def stop_visits(at_stops: DataFrame) -> DataFrame:
     """Runs of a vehicle's reports at one stop: ``arrived`` is the first report, ``left`` the last."""
-    rows = changes(at_stops, ["line", "brigade", *STOP])
+    rows = changes(at_stops, ["line", "brigade", *STOP], at_stops.count())
     opened = latest_marked_before(rows, ["VehicleNumber"], "event_time", "starts", "event_time",
                                   F.to_date("event_time"), out="opened")
     run = F.when(F.col("starts"), F.col("event_time")).otherwise(F.col("opened"))
