@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from transitlake.operators import series
-from transitlake.plans import delay_history, history
+from transitlake.plans import delay_history, history, trips
 from transitlake.sources import feeds, workspace
 
 START = dt.datetime(2025, 3, 1, 6)
@@ -31,3 +31,7 @@ def test_vehicles_are_followed_in_bounded_parts(spark, monkeypatch):
     assert found.rdd.getNumPartitions() == 30
     assert {(r["stop_group"], r["actual"]) for r in found.collect()} == {("A", START), ("B", START + dt.timedelta(seconds=200))}
     assert found.count() == 200
+    visits = trips.stop_visits(at_stops)
+    assert visits._jdf.queryExecution().executedPlan().toString().count(", 30), REPARTITION_BY_NUM") == 3
+    assert {(r["stop_group"], r["left"] - r["arrived"]) for r in visits.collect()} == {(s, dt.timedelta(seconds=90)) for s in "AB"}
+    assert visits.count() == 200

@@ -28,9 +28,10 @@ MAX_SILENCE_S = 5400
 
 def stop_visits(at_stops: DataFrame) -> DataFrame:
     """Runs of a vehicle's reports at one stop: ``arrived`` is the first report, ``left`` the last."""
-    rows = changes(at_stops, ["line", "brigade", *STOP], at_stops.count())
+    n = at_stops.count()
+    rows = changes(at_stops, ["line", "brigade", *STOP], n)
     opened = latest_marked_before(rows, ["VehicleNumber"], "event_time", "starts", "event_time",
-                                  F.to_date("event_time"), out="opened")
+                                  F.to_date("event_time"), out="opened", rows=n)
     run = F.when(F.col("starts"), F.col("event_time")).otherwise(F.col("opened"))
     return opened.where(F.col("stop_group").isNotNull()).groupBy(*DUTY, *STOP, run.alias("arrived")).agg(
         F.max("event_time").alias("left")
